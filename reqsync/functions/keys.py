@@ -46,4 +46,4 @@ def feed_c_registry_key(c: Column) -> Column:
 
 def canonical_grade(c: Column) -> Column:
     """Grade text trimmed, with a trailing '.0' removed ('7.0' and ' 7' give '7')."""
-    return F.regexp_replace(F.trim(c), r"\.0$", "")
+    return F.regexp_replace(F.trim(c), r"\.0\z", "")
