@@ -9,10 +9,11 @@ against the directory's exploded substrings or suffixes, never nested loops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.text import name_match_key, split_last_first, whitespace_tokens
+from reqsync.operators.ids import number_rows
 from reqsync.operators.joins import bounded_broadcast
 
 
@@ -175,15 +176,13 @@ def get_or_create_contacts(names: DataFrame, contacts: DataFrame, col: str = "co
               .when(F.col("_cs").isNotNull(), F.lit("found_short"))
               .otherwise(F.lit("created")))
     found = found.withColumn("status", status)
-    # New contacts: one per distinct short name ignoring case. The numbering window
-    # spans only the names that must be created, never the whole directory.
+    # New contacts: one per distinct short name ignoring case, numbered after the
+    # greatest existing id in parallel hash buckets.
     max_id = contacts.agg(F.max("contact_id")).first()[0] or 0
     to_create = (found.where(F.col("status") == "created")
                  .groupBy("_sk").agg(F.min("_short").alias("name")))
-    created = (to_create
-               .withColumn("contact_id", F.lit(max_id)
-                           + F.row_number().over(Window.orderBy("_sk")))
-               .select("contact_id", "name", "_sk"))
+    created = number_rows(to_create, "_sk", max_id, "contact_id").select(
+        "contact_id", "name", "_sk")
     resolved = found.join(created.select("_sk", F.col("contact_id").alias("_new_id"),
                                          F.col("name").alias("_new_name")), "_sk", "left")
     cid = (F.when(F.col("status") == "found", F.col("_c.contact_id"))

@@ -283,7 +283,12 @@ SELECT key AS req_id, min(export_date) AS first_flagged, min(sh) AS min_salary,
 
 def salary_by_grade(spark: SparkSession, root: str) -> DataFrame:
     """Salary midpoint statistics of open requisitions per local pay grade."""
-    tuples = _salaried_keys(spark, root, True).select("pay_grade", "key", "salary_high").distinct()
+    # Lines without a readable key still carry a salary: they count as one value
+    # per distinct (grade, salary).
+    lines = feed_a(spark, root).where(F.col("status") == OPEN_STATUS)
+    tuples = (lines.select("pay_grade", "key",
+                           range_midpoint(F.col("salary_range")).alias("salary_high"))
+              .where(F.col("salary_high").isNotNull()).distinct())
     return tuples.groupBy("pay_grade").agg(
         F.countDistinct("key").alias("n_requisitions"),
         F.min("salary_high").alias("min_salary"), F.avg("salary_high").alias("avg_salary"),
@@ -300,7 +305,12 @@ SELECT pay_grade, count(DISTINCT key) AS n_requisitions, min(sh) AS min_salary,
 def approx_salary_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile salary midpoint per pay grade, from a
     mergeable quantile sketch (partial per task, merged per grade)."""
-    tuples = _salaried_keys(spark, root, True).select("pay_grade", "key", "salary_high").distinct()
+    # Lines without a readable key still carry a salary: they count as one value
+    # per distinct (grade, salary).
+    lines = feed_a(spark, root).where(F.col("status") == OPEN_STATUS)
+    tuples = (lines.select("pay_grade", "key",
+                           range_midpoint(F.col("salary_range")).alias("salary_high"))
+              .where(F.col("salary_high").isNotNull()).distinct())
     q = F.percentile_approx("salary_high", [0.5, 0.9], accuracy)
     return (tuples.groupBy("pay_grade").agg(q.alias("_q"))
             .select("pay_grade", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))

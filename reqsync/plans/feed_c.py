@@ -8,7 +8,7 @@ over a whole requisition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reqsync.functions.text import class_code, coded_title, strip_badge
@@ -92,8 +92,7 @@ def top_requisitions_by_applications(spark: SparkSession, root: str, k: int = 10
     """The ``k`` requisitions with the most applications."""
     counts = applications_per_requisition(spark, root).select("req_id", "n_applications")
     top = counts.orderBy(F.col("n_applications").desc(), F.col("req_id")).limit(k)
-    from pyspark.sql import Window
-    # At most k rows reach this window.
+    # A distributed top-k: at most k rows reach this window.
     w = Window.orderBy(F.col("n_applications").desc(), F.col("req_id"))
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
