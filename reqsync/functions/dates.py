@@ -23,6 +23,18 @@ def normalise_date(c: Column, patterns: tuple[str, ...] = START_DATE_PATTERNS,
     return F.when(c.isNull(), F.lit(missing).cast("date")).otherwise(parse_date(c, patterns))
 
 
+# Patterns of creation times tried after Spark's own timestamp reading.
+TIMESTAMP_PATTERNS = ("M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy", "yyyy-MM-dd HH:mm:ss")
+
+
+def parse_timestamp(c: Column, patterns: tuple[str, ...] = TIMESTAMP_PATTERNS) -> Column:
+    """A creation time as a timestamp without zone: ISO text first, then the patterns;
+    unreadable text is null, never an error."""
+    t = F.trim(c.cast("string"))
+    return F.coalesce(t.try_cast("timestamp_ntz"),
+                      *[F.try_to_timestamp(t, F.lit(p)).cast("timestamp_ntz") for p in patterns])
+
+
 def date_stamp(d: Column, style: str = "compact") -> Column:
     """'yyyyMMdd', or the unpadded 'M.d.yy' the mail subjects used."""
     return F.date_format(d, "yyyyMMdd" if style == "compact" else "M.d.yy")

@@ -16,13 +16,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reqsync.functions.keys import canonical_grade
 from reqsync.functions.numbers import coerce_number
 from reqsync.functions.text import (base_title, class_code, coded_title, first_two_tokens,
                                     shorten_title, strip_badge)
 from reqsync.operators import enrich, resolve
 from reqsync.operators.joins import bounded_broadcast
 from reqsync.operators.quality import drop_exempt_duplicates
+from reqsync.operators.rules import (alias_names, exclude_keys, filter_marker, filter_recent,
+                                     filter_roster, watchlist_flag)
 from reqsync.operators.reconcile import append_rows, new_records, shadowed_keys
 from reqsync.plans.common import feed_b, feed_c, is_open_phase, known_c, known_whole
 from reqsync.plans.feed_a import latest_export_date, openings_feed_a
@@ -114,8 +115,8 @@ def _feed_b_new_open(spark: SparkSession, root: str, run_date, cfg: FeedBConfig)
     """The day's open lines created within the look-back that the registry lacks."""
     lines = _day_lines(feed_b(spark, root), run_date).where(
         F.col("key").isNotNull() & is_open_phase(F.col("phase"), F.col("state")))
-    recent = F.to_date(F.col("created_at")) >= F.date_sub(F.lit(run_date), cfg.lookback_days)
-    return new_records(lines, known_whole(spark, root, "B"), "key").where(recent)
+    new = new_records(lines, known_whole(spark, root, "B"), "key")
+    return filter_recent(new, "created_at", run_date, cfg.lookback_days)
 
 
 def _feed_b_mapped(lines: DataFrame, cfg: FeedBConfig, pay_grade: Column) -> DataFrame:
@@ -208,14 +209,8 @@ def openings_feed_b0(spark: SparkSession, root: str, run_date=None,
     if run_date is None:
         run_date = latest_export_date(spark, root, "feed_b")
     lines = _feed_b_new_open(spark, root, run_date, cfg)
-    if cfg.deny_recruiters:
-        deny = spark.createDataFrame([(r,) for r in cfg.deny_recruiters], "recruiter string")
-        lines = lines.join(F.broadcast(deny), "recruiter", "left_anti")
-    name = F.col("recruiter")
-    for needle, replacement in cfg.recruiter_aliases:
-        name = F.when(F.coalesce(name.contains(needle), F.lit(False)),
-                      F.lit(replacement)).otherwise(name)
-    lines = lines.withColumn("_name", name)
+    lines = filter_roster(lines, "recruiter", cfg.deny_recruiters, keep=False)
+    lines = lines.withColumn("_name", alias_names("recruiter", cfg.recruiter_aliases))
     label = _label_grade(F.col("salary_grade"))
     second = F.col("business_unit") == cfg.second_site_unit
     grade = F.when(second, F.concat(F.when(label == "11", F.lit("11E")).otherwise(label),
@@ -252,11 +247,10 @@ def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
     """
     if run_date is None:
         run_date = latest_export_date(spark, root, "feed_c")
-    lines = _day_lines(feed_c(spark, root), run_date).where(
-        F.col("key").isNotNull() & F.col("title").rlike(OPEN_MARKER))
+    lines = filter_marker(_day_lines(feed_c(spark, root), run_date)
+                          .where(F.col("key").isNotNull()), "title", OPEN_MARKER)
     if cfg.recruiters is not None:
-        roster = spark.createDataFrame([(r,) for r in cfg.recruiters], "recruiter string")
-        lines = lines.join(F.broadcast(roster), "recruiter", "left_semi")
+        lines = filter_roster(lines, "recruiter", cfg.recruiters)
     reqs = lines.select(
         F.col("key").alias("req_id"), "title", "recruiter", "hiring_manager", "grade",
         "job_class", "organisation", class_code(F.col("job_class")).alias("class_code")
@@ -266,9 +260,7 @@ def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
     new = (new_records(reqs.withColumnRenamed("req_id", "key"), known_c(spark, root), "key")
            .withColumnRenamed("key", "req_id")
            .join(shadowed, "req_id", "left_anti"))
-    if cfg.excluded_ids:
-        excluded = spark.createDataFrame([(r,) for r in cfg.excluded_ids], "req_id string")
-        new = new.join(F.broadcast(excluded), "req_id", "left_anti")
+    new = exclude_keys(new, "req_id", cfg.excluded_ids)
     bands = enrich.join_class_bands(new.select("req_id", "grade", "class_code").distinct(),
                                     read_table(spark, root, "hourly_bands"))
     bands = bands.select(F.col("req_id").alias("_r"), F.col("grade").alias("_g"),
@@ -278,12 +270,10 @@ def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
     flsa = (F.when(F.col("class_code").isin(*NON_EXEMPT_CLASSES) | F.col("flsa").isNull(),
                    F.lit("NON-EXEMPT")).otherwise(F.col("flsa")))
     banded = banded.withColumn("flsa", flsa)
-    owner = strip_badge(F.col("recruiter"))
-    for raw, plain in cfg.owner_aliases:
-        owner = F.when(F.col("recruiter") == raw, F.lit(plain)).otherwise(owner)
+    owner = alias_names(F.col("recruiter"), cfg.owner_aliases, match="exact")
+    owner = F.when(owner == F.col("recruiter"), strip_badge(F.col("recruiter"))).otherwise(owner)
     contact = strip_badge(F.col("hiring_manager"))
-    watched = (F.when(contact.isin(*cfg.watchlist), contact == F.lit(cfg.watch_lead))
-               if cfg.watchlist else F.lit(None).cast("boolean"))
+    watched = watchlist_flag(contact, cfg.watchlist, cfg.watch_lead)
     mapped = banded.select(
         F.col("req_id").alias("client_req_number"),
         F.concat(coded_title(F.col("title")), F.lit(" - "), F.col("req_id")).alias("job_name"),

@@ -76,3 +76,14 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table snapshot under ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+# Directory snapshots and the columns the resolvers use.
+DIRECTORIES = {"users": ("user_id", "name", "first_name", "last_name", "is_active", "coach"),
+               "contacts": ("contact_id", "name", "first_name", "last_name"),
+               "employees": ("employee_id", "first_name", "last_name")}
+
+
+def read_directory(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """A user, contact or employee directory snapshot with only its record columns."""
+    return read_table(spark, root, kind).select(*DIRECTORIES[kind])
