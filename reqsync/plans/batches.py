@@ -183,6 +183,45 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
     return out.select(*BATCH_B_COLUMNS).distinct()
 
 
+def feed_b_rejects(spark: SparkSession, root: str,
+                   cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+    """Every feed B line the daily run leaves out, on every export day, with the first
+    rule that drops it.
+
+    The rules run in the daily order: a readable key, an open phase and state,
+    not yet in the registry, created within the look-back of its own export
+    day, and a recruiter of the service team. Lines that pass every rule are
+    the day's batch candidates and do not appear. Admission is decided once per
+    distinct recruiter value and broadcast after its size is checked.
+    """
+    lines = feed_b(spark, root)
+    users = read_table(spark, root, "users")
+    admitted = bounded_broadcast(
+        resolve.admit_recruiters(lines, users, cfg.admit_overrides)
+        .select(F.col("recruiter").alias("_r"), F.col("admitted").alias("_admitted")))
+    known = known_whole(spark, root, "B").distinct().withColumn("_known", F.lit(True))
+    flagged = (lines.join(known, "key", "left")
+               .join(admitted, lines.recruiter.eqNullSafe(admitted._r), "left"))
+    created = F.to_date(F.col("created_at"))
+    rules = [
+        ("key", "bad_key", F.col("key").isNull()),
+        ("status", "not_open", ~is_open_phase(F.col("phase"), F.col("state"))),
+        ("registry", "already_known", F.coalesce(F.col("_known"), F.lit(False))),
+        ("lookback", "no_created_at", created.isNull()),
+        ("lookback", "too_old",
+         created < F.date_sub(F.col("export_date"), cfg.lookback_days)),
+        ("roster", "recruiter_not_admitted", ~F.coalesce(F.col("_admitted"), F.lit(False))),
+    ]
+    stage, reason = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, why, hit in reversed(rules):
+        stage = F.when(hit, F.lit(name)).otherwise(stage)
+        reason = F.when(hit, F.lit(why)).otherwise(reason)
+    return (flagged.select(F.lit("B").alias("feed"), F.col("export_date").alias("run_date"),
+                           "source_file", "req_number", stage.alias("stage"),
+                           reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
 def _label_grade(label: Column) -> Column:
     """Retired variant's grade: last word of the grade label, 'NO DATA' when empty."""
     return F.when(F.coalesce(F.length(label), F.lit(0)) > 0,

@@ -78,3 +78,22 @@ def test_retired_feed_b_batch_layout(spark):
     assert got.columns == list(batches.BATCH_B0_COLUMNS) and len(got.columns) == 25
     for r in got.collect():
         assert r.fte in ("Full Time", "Per Diem", "PRN", "Part Time")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_feed_b_rejects_and_batch_cover_the_day(spark, tables):
+    """On the latest day, every line is either rejected or a batch candidate, never both."""
+    from pyspark.sql import functions as F
+    root = f"{data_root()}/{tables}"
+    day = batches.latest_export_date(spark, root, "feed_b")
+    rejects = batches.feed_b_rejects(spark, root).where(F.col("run_date") == F.lit(day))
+    lines = batches.read_table(spark, root, "feed_b").where(F.col("export_date") == F.lit(day))
+    r = rejects.select(F.col("source_file").alias("_f"), F.col("req_number").alias("_n")).distinct()
+    kept = lines.join(r, (lines.source_file == r._f) & lines.req_number.eqNullSafe(r._n),
+                      "left_anti")
+    kept_keys = {str(int(float(x.req_number.strip()))) for x in kept.collect()}
+    batch = {str(x.req_number) for x in batches.openings_feed_b(spark, root).collect()}
+    assert kept_keys == batch
+    reasons = {x.reason for x in rejects.select("reason").distinct().collect()}
+    assert reasons <= {"bad_key", "not_open", "already_known", "no_created_at", "too_old",
+                       "recruiter_not_admitted"}
