@@ -276,36 +276,42 @@ def openings_feed_b0(spark: SparkSession, root: str, run_date=None,
 
 # ---------------------------------------------------------------- feed C
 
-def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
-                       cfg: FeedCConfig = FeedCConfig()) -> dict[str, DataFrame]:
-    """The day's feed C batch and the duplicate-key check, as lazy plans.
-
-    Application lines are first reduced to distinct requisition rows, with
-    partial aggregation before the shuffle, so an evergreen requisition holding
-    a large share of the lines costs one small row per map task.
+def feed_c_runs(spark: SparkSession, root: str, lines: DataFrame,
+                cfg: FeedCConfig = FeedCConfig()) -> dict[str, DataFrame]:
+    """The feed C run over the export days present in ``lines``, every day on its own.
+
+    Application lines are first reduced to distinct requisition rows per day,
+    with partial aggregation before the shuffle, so an evergreen requisition
+    holding a large share of the lines costs one small row per map task. Ids are
+    shadowed only by open ids of the same day. Returns the open ids with their
+    fate (``ids``), the batch rows with ``export_date`` (``batch``) and the band
+    lookups of the new requisitions (``bands``).
     """
-    if run_date is None:
-        run_date = latest_export_date(spark, root, "feed_c")
-    lines = filter_marker(_day_lines(feed_c(spark, root), run_date)
-                          .where(F.col("key").isNotNull()), "title", OPEN_MARKER)
+    lines = filter_marker(lines.where(F.col("key").isNotNull()), "title", OPEN_MARKER)
     if cfg.recruiters is not None:
         lines = filter_roster(lines, "recruiter", cfg.recruiters)
     reqs = lines.select(
-        F.col("key").alias("req_id"), "title", "recruiter", "hiring_manager", "grade",
-        "job_class", "organisation", class_code(F.col("job_class")).alias("class_code")
-    ).distinct()
-    ids = reqs.select("req_id").distinct()
-    shadowed = shadowed_keys(ids, "req_id").select("req_id")
-    new = (new_records(reqs.withColumnRenamed("req_id", "key"), known_c(spark, root), "key")
-           .withColumnRenamed("key", "req_id")
-           .join(shadowed, "req_id", "left_anti"))
-    new = exclude_keys(new, "req_id", cfg.excluded_ids)
+        "export_date", F.col("key").alias("req_id"), "title", "recruiter", "hiring_manager",
+        "grade", "job_class", "organisation",
+        class_code(F.col("job_class")).alias("class_code")).distinct()
+    ids = reqs.select("export_date", "req_id").distinct()
+    shadowed = (shadowed_keys(ids, "req_id", ["export_date"])
+                .select("export_date", "req_id", F.lit(True).alias("is_shadowed")))
+    known = (known_c(spark, root).select(F.col("key").alias("req_id")).distinct()
+             .withColumn("is_known", F.lit(True)))
+    fates = (ids.join(known, "req_id", "left").join(shadowed, ["export_date", "req_id"], "left")
+             .select("export_date", "req_id",
+                     F.coalesce(F.col("is_known"), F.lit(False)).alias("is_known"),
+                     F.coalesce(F.col("is_shadowed"), F.lit(False)).alias("is_shadowed")))
+    new_ids = exclude_keys(fates.where(~F.col("is_known") & ~F.col("is_shadowed")),
+                           "req_id", cfg.excluded_ids).select("export_date", "req_id")
+    new = reqs.join(new_ids, ["export_date", "req_id"], "left_semi")
     bands = enrich.join_class_bands(new.select("req_id", "grade", "class_code").distinct(),
                                     read_table(spark, root, "hourly_bands"))
-    bands = bands.select(F.col("req_id").alias("_r"), F.col("grade").alias("_g"),
-                         F.col("class_code").alias("_c"), "band_order", "flsa", "salary_high")
-    banded = new.join(bands, (new.req_id == bands._r) & new.grade.eqNullSafe(bands._g)
-                      & new.class_code.eqNullSafe(bands._c), "left")
+    lookup = bands.select(F.col("req_id").alias("_r"), F.col("grade").alias("_g"),
+                          F.col("class_code").alias("_c"), "band_order", "flsa", "salary_high")
+    banded = new.join(lookup, (new.req_id == lookup._r) & new.grade.eqNullSafe(lookup._g)
+                      & new.class_code.eqNullSafe(lookup._c), "left")
     flsa = (F.when(F.col("class_code").isin(*NON_EXEMPT_CLASSES) | F.col("flsa").isNull(),
                    F.lit("NON-EXEMPT")).otherwise(F.col("flsa")))
     banded = banded.withColumn("flsa", flsa)
@@ -314,6 +320,7 @@ def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
     contact = strip_badge(F.col("hiring_manager"))
     watched = watchlist_flag(contact, cfg.watchlist, cfg.watch_lead)
     mapped = banded.select(
+        "export_date",
         F.col("req_id").alias("client_req_number"),
         F.concat(coded_title(F.col("title")), F.lit(" - "), F.col("req_id")).alias("job_name"),
         owner.alias("owner"), contact.alias("contact"), F.col("grade").alias("pay_grade"),
@@ -322,9 +329,20 @@ def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
         _text(cfg.agreement).alias("agreement"), _text(cfg.company).alias("company"),
         _text(cfg.regional_area).alias("regional_area"), _text(cfg.state).alias("state"),
         "flsa", watched.alias("hiring_manager"), _text(cfg.record_type).alias("record_type"),
-        "salary_high", _text(cfg.coach).alias("coach"), "band_order")
-    kept = drop_exempt_duplicates(mapped, "client_req_number")
-    batch = kept.select(*BATCH_C_COLUMNS).distinct()
+        "salary_high", _text(cfg.coach).alias("coach"), "band_order",
+        F.concat_ws("|", F.col("export_date").cast("string"), F.col("req_id")).alias("_day_key"))
+    kept = drop_exempt_duplicates(mapped, "_day_key")
+    batch = kept.select("export_date", *BATCH_C_COLUMNS).distinct()
+    return {"ids": fates, "batch": batch, "bands": bands}
+
+
+def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
+                       cfg: FeedCConfig = FeedCConfig()) -> dict[str, DataFrame]:
+    """The day's feed C batch and the duplicate-key check, as lazy plans."""
+    if run_date is None:
+        run_date = latest_export_date(spark, root, "feed_c")
+    runs = feed_c_runs(spark, root, _day_lines(feed_c(spark, root), run_date), cfg)
+    batch = runs["batch"].drop("export_date")
     duplicates = (batch.groupBy("client_req_number").agg(F.count("*").alias("n_variants"))
                   .where(F.col("n_variants") > 1))
     return {"batch": batch, "duplicates": duplicates}
@@ -341,6 +359,43 @@ def openings_feed_c(spark: SparkSession, root: str, run_date=None,
     return feed_c_batch_parts(spark, root, run_date, cfg)["batch"]
 
 
+def feed_c_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
+                      cfg: FeedCConfig = FeedCConfig()) -> DataFrame:
+    """One outcome row per feed C export day, as the daily run would have reported it.
+
+    Lines, open ids, ids the registry knows, ids shadowed by another open id,
+    new ids, new ids without a usable hourly band, batch rows, ids left with
+    more than one batch row, and a status ('empty', 'over_cap', 'warning' when
+    duplicates remain, else 'ok'). Days without open ids still appear.
+    """
+    lines = feed_c(spark, root)
+    days = lines.groupBy("export_date").agg(F.count("*").alias("n_lines"))
+    runs = feed_c_runs(spark, root, lines, cfg)
+    fates = runs["ids"].groupBy("export_date").agg(
+        F.count("*").alias("n_open_ids"), F.count_if("is_known").alias("n_known"),
+        F.count_if(~F.col("is_known") & F.col("is_shadowed")).alias("n_shadowed"))
+    batch = runs["batch"]
+    unbanded_ids = (runs["bands"].where(~F.col("has_band")).select("req_id").distinct())
+    per_id = batch.groupBy("export_date", "client_req_number").agg(F.count("*").alias("_n"))
+    unbanded = (per_id.join(unbanded_ids.withColumnRenamed("req_id", "client_req_number"),
+                            "client_req_number", "left_semi")
+                .groupBy("export_date").agg(F.count("*").alias("n_unbanded")))
+    sizes = per_id.groupBy("export_date").agg(
+        F.count("*").alias("n_new"), F.sum("_n").alias("n_batch_rows"),
+        F.count_if(F.col("_n") > 1).alias("n_duplicate_keys"))
+    out = (days.join(fates, "export_date", "left").join(sizes, "export_date", "left")
+           .join(unbanded, "export_date", "left"))
+    counts = ["n_open_ids", "n_known", "n_shadowed", "n_new", "n_unbanded", "n_batch_rows",
+              "n_duplicate_keys"]
+    out = out.select("export_date", "n_lines",
+                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    status = (F.when(F.col("n_batch_rows") == 0, F.lit("empty"))
+              .when(F.col("n_batch_rows") > max_rows, F.lit("over_cap"))
+              .when(F.col("n_duplicate_keys") > 0, F.lit("warning"))
+              .otherwise(F.lit("ok")))
+    return out.withColumn("status", status)
+
+
 # ---------------------------------------------------------------- all feeds
 
 def combined_openings(spark: SparkSession, root: str, run_date=None) -> DataFrame:

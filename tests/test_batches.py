@@ -97,3 +97,21 @@ def test_feed_b_rejects_and_batch_cover_the_day(spark, tables):
     reasons = {x.reason for x in rejects.select("reason").distinct().collect()}
     assert reasons <= {"bad_key", "not_open", "already_known", "no_created_at", "too_old",
                        "recruiter_not_admitted"}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_feed_c_digest_adds_up(spark, tables):
+    from pyspark.sql import functions as F
+    root = f"{data_root()}/{tables}"
+    digest = batches.feed_c_run_digest(spark, root)
+    rows = digest.collect()
+    days = {r[0] for r in _sql(root, "SELECT DISTINCT export_date FROM feed_c")}
+    assert {r.export_date for r in rows} == days
+    for r in rows:
+        assert r.n_open_ids == r.n_known + r.n_shadowed + r.n_new
+        assert r.n_batch_rows >= r.n_new >= r.n_unbanded
+    day = batches.latest_export_date(spark, root, "feed_c")
+    last = digest.where(F.col("export_date") == F.lit(day)).first()
+    batch = batches.openings_feed_c(spark, root)
+    assert last.n_batch_rows == batch.count()
+    assert last.n_new == batch.select("client_req_number").distinct().count()
