@@ -183,15 +183,14 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
     return out.select(*BATCH_B_COLUMNS).distinct()
 
 
-def feed_b_rejects(spark: SparkSession, root: str,
-                   cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
-    """Every feed B line the daily run leaves out, on every export day, with the first
-    rule that drops it.
+def feed_b_line_fates(spark: SparkSession, root: str,
+                      cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+    """Every feed B line of every export day with the first rule that drops it, or
+    null ``stage`` and ``reason`` when it passes them all.
 
     The rules run in the daily order: a readable key, an open phase and state,
     not yet in the registry, created within the look-back of its own export
-    day, and a recruiter of the service team. Lines that pass every rule are
-    the day's batch candidates and do not appear. Admission is decided once per
+    day, and a recruiter of the service team. Admission is decided once per
     distinct recruiter value and broadcast after its size is checked.
     """
     lines = feed_b(spark, root)
@@ -216,10 +215,36 @@ def feed_b_rejects(spark: SparkSession, root: str,
     for name, why, hit in reversed(rules):
         stage = F.when(hit, F.lit(name)).otherwise(stage)
         reason = F.when(hit, F.lit(why)).otherwise(reason)
-    return (flagged.select(F.lit("B").alias("feed"), F.col("export_date").alias("run_date"),
-                           "source_file", "req_number", stage.alias("stage"),
-                           reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return flagged.select(F.lit("B").alias("feed"), F.col("export_date").alias("run_date"),
+                          "source_file", "req_number", "key", stage.alias("stage"),
+                          reason.alias("reason"))
+
+
+def feed_b_rejects(spark: SparkSession, root: str,
+                   cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+    """Every feed B line the daily run leaves out, on every export day, with the first
+    rule that drops it; lines that pass every rule are batch candidates and do not
+    appear."""
+    return (feed_b_line_fates(spark, root, cfg).where(F.col("reason").isNotNull())
+            .drop("key"))
+
+
+def feed_b_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
+                      cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+    """One outcome row per feed B export day: lines, rejects by reason, distinct batch
+    candidates and whether the batch would pass the review cap ('empty',
+    'over_cap' or 'ok'), as the daily run would have decided on that day."""
+    fates = feed_b_line_fates(spark, root, cfg)
+    reasons = ("bad_key", "not_open", "already_known", "no_created_at", "too_old",
+               "recruiter_not_admitted")
+    out = fates.groupBy("run_date").agg(
+        F.count("*").alias("n_lines"),
+        *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in reasons],
+        F.count_distinct(F.when(F.col("reason").isNull(), F.col("key"))).alias("n_candidates"))
+    status = (F.when(F.col("n_candidates") == 0, F.lit("empty"))
+              .when(F.col("n_candidates") > max_rows, F.lit("over_cap"))
+              .otherwise(F.lit("ok")))
+    return out.withColumn("status", status)
 
 
 def _label_grade(label: Column) -> Column:

@@ -115,3 +115,20 @@ def test_feed_c_digest_adds_up(spark, tables):
     batch = batches.openings_feed_c(spark, root)
     assert last.n_batch_rows == batch.count()
     assert last.n_new == batch.select("client_req_number").distinct().count()
+
+
+def test_feed_b_digest_matches_rejects_and_batch(spark):
+    from pyspark.sql import functions as F
+    root = f"{data_root()}/odd"
+    digest = {r.run_date: r for r in batches.feed_b_run_digest(spark, root).collect()}
+    per_day = {r.run_date: r["count"] for r in
+               batches.feed_b_rejects(spark, root).groupBy("run_date").count().collect()}
+    for day, r in digest.items():
+        rejected = sum(r[f"n_{x}"] for x in ("bad_key", "not_open", "already_known",
+                                              "no_created_at", "too_old",
+                                              "recruiter_not_admitted"))
+        assert rejected == per_day.get(day, 0) <= r.n_lines
+    day = batches.latest_export_date(spark, root, "feed_b")
+    batch = batches.openings_feed_b(spark, root).select("req_number").distinct().count()
+    assert digest[day].n_candidates == batch
+    assert digest[day].status == ("empty" if batch == 0 else "over_cap" if batch > 500 else "ok")
