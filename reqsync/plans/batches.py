@@ -309,8 +309,9 @@ def feed_c_runs(spark: SparkSession, root: str, lines: DataFrame,
     with partial aggregation before the shuffle, so an evergreen requisition
     holding a large share of the lines costs one small row per map task. Ids are
     shadowed only by open ids of the same day. Returns the open ids with their
-    fate (``ids``), the batch rows with ``export_date`` (``batch``) and the band
-    lookups of the new requisitions (``bands``).
+    fate (``ids``), the new requisition rows (``new``), the batch rows with
+    ``export_date`` (``batch``; requisitions without a usable band are left out)
+    and the band lookups of the new requisitions (``bands``).
     """
     lines = filter_marker(lines.where(F.col("key").isNotNull()), "title", OPEN_MARKER)
     if cfg.recruiters is not None:
@@ -333,10 +334,12 @@ def feed_c_runs(spark: SparkSession, root: str, lines: DataFrame,
     new = reqs.join(new_ids, ["export_date", "req_id"], "left_semi")
     bands = enrich.join_class_bands(new.select("req_id", "grade", "class_code").distinct(),
                                     read_table(spark, root, "hourly_bands"))
-    lookup = bands.select(F.col("req_id").alias("_r"), F.col("grade").alias("_g"),
-                          F.col("class_code").alias("_c"), "band_order", "flsa", "salary_high")
+    # A requisition whose grade has no usable band is rejected, not loaded unpaid.
+    lookup = bands.where("has_band").select(
+        F.col("req_id").alias("_r"), F.col("grade").alias("_g"), F.col("class_code").alias("_c"),
+        "band_order", "flsa", "salary_high")
     banded = new.join(lookup, (new.req_id == lookup._r) & new.grade.eqNullSafe(lookup._g)
-                      & new.class_code.eqNullSafe(lookup._c), "left")
+                      & new.class_code.eqNullSafe(lookup._c), "inner")
     flsa = (F.when(F.col("class_code").isin(*NON_EXEMPT_CLASSES) | F.col("flsa").isNull(),
                    F.lit("NON-EXEMPT")).otherwise(F.col("flsa")))
     banded = banded.withColumn("flsa", flsa)
@@ -358,7 +361,7 @@ def feed_c_runs(spark: SparkSession, root: str, lines: DataFrame,
         F.concat_ws("|", F.col("export_date").cast("string"), F.col("req_id")).alias("_day_key"))
     kept = drop_exempt_duplicates(mapped, "_day_key")
     batch = kept.select("export_date", *BATCH_C_COLUMNS).distinct()
-    return {"ids": fates, "batch": batch, "bands": bands}
+    return {"ids": fates, "new": new, "batch": batch, "bands": bands}
 
 
 def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
@@ -389,8 +392,8 @@ def feed_c_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
     """One outcome row per feed C export day, as the daily run would have reported it.
 
     Lines, open ids, ids the registry knows, ids shadowed by another open id,
-    new ids, new ids without a usable hourly band, batch rows, ids left with
-    more than one batch row, and a status ('empty', 'over_cap', 'warning' when
+    new ids, new ids without a usable hourly band (rejected), batch ids and rows,
+    ids left with more than one batch row, and a status ('empty', 'over_cap', 'warning' when
     duplicates remain, else 'ok'). Days without open ids still appear.
     """
     lines = feed_c(spark, root)
@@ -399,19 +402,20 @@ def feed_c_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
     fates = runs["ids"].groupBy("export_date").agg(
         F.count("*").alias("n_open_ids"), F.count_if("is_known").alias("n_known"),
         F.count_if(~F.col("is_known") & F.col("is_shadowed")).alias("n_shadowed"))
-    batch = runs["batch"]
-    unbanded_ids = (runs["bands"].where(~F.col("has_band")).select("req_id").distinct())
-    per_id = batch.groupBy("export_date", "client_req_number").agg(F.count("*").alias("_n"))
-    unbanded = (per_id.join(unbanded_ids.withColumnRenamed("req_id", "client_req_number"),
-                            "client_req_number", "left_semi")
-                .groupBy("export_date").agg(F.count("*").alias("n_unbanded")))
+    new = runs["new"].select("export_date", "req_id").distinct()
+    unbanded_ids = runs["bands"].where(~F.col("has_band")).select("req_id").distinct()
+    new_counts = (new.join(unbanded_ids.withColumn("_ub", F.lit(True)), "req_id", "left")
+                  .groupBy("export_date").agg(F.count("*").alias("n_new"),
+                                              F.count_if(F.col("_ub")).alias("n_unbanded")))
+    per_id = runs["batch"].groupBy("export_date", "client_req_number").agg(
+        F.count("*").alias("_n"))
     sizes = per_id.groupBy("export_date").agg(
-        F.count("*").alias("n_new"), F.sum("_n").alias("n_batch_rows"),
+        F.count("*").alias("n_batch_ids"), F.sum("_n").alias("n_batch_rows"),
         F.count_if(F.col("_n") > 1).alias("n_duplicate_keys"))
-    out = (days.join(fates, "export_date", "left").join(sizes, "export_date", "left")
-           .join(unbanded, "export_date", "left"))
-    counts = ["n_open_ids", "n_known", "n_shadowed", "n_new", "n_unbanded", "n_batch_rows",
-              "n_duplicate_keys"]
+    out = (days.join(fates, "export_date", "left").join(new_counts, "export_date", "left")
+           .join(sizes, "export_date", "left"))
+    counts = ["n_open_ids", "n_known", "n_shadowed", "n_new", "n_unbanded", "n_batch_ids",
+              "n_batch_rows", "n_duplicate_keys"]
     out = out.select("export_date", "n_lines",
                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     status = (F.when(F.col("n_batch_rows") == 0, F.lit("empty"))

@@ -109,12 +109,14 @@ def test_feed_c_digest_adds_up(spark, tables):
     assert {r.export_date for r in rows} == days
     for r in rows:
         assert r.n_open_ids == r.n_known + r.n_shadowed + r.n_new
-        assert r.n_batch_rows >= r.n_new >= r.n_unbanded
+        assert r.n_batch_ids + r.n_unbanded >= r.n_new >= r.n_batch_ids
+        assert r.n_batch_rows >= r.n_batch_ids
     day = batches.latest_export_date(spark, root, "feed_c")
     last = digest.where(F.col("export_date") == F.lit(day)).first()
     batch = batches.openings_feed_c(spark, root)
     assert last.n_batch_rows == batch.count()
-    assert last.n_new == batch.select("client_req_number").distinct().count()
+    assert last.n_batch_ids == batch.select("client_req_number").distinct().count()
+    assert batch.where(F.col("salary_high").isNull()).count() == 0
 
 
 def test_feed_b_digest_matches_rejects_and_batch(spark):
