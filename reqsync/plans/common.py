@@ -78,7 +78,7 @@ def with_known_flag(df: DataFrame, known: DataFrame, key: str = "key",
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-# DuckDB statements of the same inputs, shared by the reference SQL of the queries.
+# DuckDB statements of the same inputs, shared by the SQL statements of the queries.
 WHOLE_SQL = r"""CASE WHEN regexp_full_match(trim({c}), '[0-9]+(\.0+)?')
   THEN TRY_CAST(regexp_extract(trim({c}), '^[0-9]+') AS BIGINT) END"""
 

@@ -1,8 +1,8 @@
 """Evening loads: pick the reviewed batch, resolve names to ids and append job records
 without creating duplicates.
 
-The reference behaviour inserted row by row and never checked for existing
-jobs, so a rerun inserted everything again. Here a load is a set of joins: the
+Inserting row by row without checking for existing jobs would make a rerun
+insert everything again. Here a load is a set of joins: the
 batch is keyed, rows the registry or an earlier load already holds are
 rejected, names are resolved once per distinct value, created contacts are
 written before jobs, and the jobs are appended only after the new rows are
