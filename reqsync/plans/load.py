@@ -165,10 +165,10 @@ WHERE req_key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM k WHERE k.feed = r.feed
 
 # ---------------------------------------------------------------- the evening load
 
-def _pick_one(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
+def _pick_one(rows: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """One row per key, the least by its columns; a partial aggregation, no window."""
-    picked = rows.groupBy(key).agg(F.min(F.struct(*cols)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    picked = rows.groupBy(*keys).agg(F.min(F.struct(*cols)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def _resolve_owner_ids(names: DataFrame, users: DataFrame, col: str, feed: str) -> DataFrame:
@@ -177,6 +177,42 @@ def _resolve_owner_ids(names: DataFrame, users: DataFrame, col: str, feed: str)
     return resolve.resolve_user(probe, users, col).select(col, F.col("user_id").alias(f"{col}_id"))
 
 
+def judge_rows(rows: DataFrame, known: DataFrame, feed: str, cfg: LoadConfig,
+               by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decide what the load does with each reviewed row.
+
+    ``rows`` carry ``key``; ``known`` holds the keys already loaded. Every row
+    gets a ``reason`` (null when it may load): no readable key, already loaded,
+    unreadable salary and, for feed B, unreadable start date. Exact repeats
+    count once; of differing valid rows sharing a key (within ``by``, such as
+    the run date) the least is chosen and the others are rejected as
+    ``duplicate_key``. Returns (judged rows, chosen rows, rejected repeats).
+    """
+    known = known.select("key").distinct().withColumn("_known", F.lit(True))
+    rows = rows.join(known, "key", "left")
+    rows = (rows.withColumn("salary_whole", to_whole(F.col("salary_high")))
+            .withColumn("salary_low_whole", to_whole(F.col("salary_low"))))
+    reason = (F.when(F.col("key").isNull(), F.lit("bad_key"))
+              .when(F.col("_known"), F.lit("already_loaded"))
+              .when(F.col("salary_whole").isNull(), F.lit("bad_salary")))
+    if feed == "B":
+        rows = rows.withColumn("start_date", normalise_date(F.col("budgeted_start"),
+                                                            missing=cfg.missing_start_date))
+        reason = reason.when(F.col("start_date").isNull(), F.lit("bad_start_date"))
+    rows = rows.withColumn("reason", reason)
+    valid = rows.where(F.col("reason").isNull())
+    keys = [*by, "key"]
+    body = [c for c in valid.columns if c not in (*keys, "_known", "reason")]
+    chosen = _pick_one(valid, keys, body)
+    repeats = valid.join(chosen.select(*keys, *[F.col(c).alias(f"_k_{c}") for c in body]), keys)
+    same = None
+    for c in body:
+        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+        same = cond if same is None else same & cond
+    repeats = repeats.where(~same).withColumn("reason", F.lit("duplicate_key"))
+    return rows, chosen, repeats.select(*rows.columns)
+
+
 def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str,
                cfg: LoadConfig | None = None) -> dict:
     """Load one feed's reviewed batch for ``run_date`` into ``out_dir``.
@@ -203,27 +239,7 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
         spark, jobs_table, spark.createDataFrame([], f"req_id {key_type}").schema)
     if loaded_before is not None:
         known = known.unionByName(loaded_before.select(F.col("req_id").alias("key")))
-    known = known.distinct().withColumn("_known", F.lit(True))
-    rows = rows.join(known, "key", "left")
-    rows = (rows.withColumn("salary_whole", to_whole(F.col("salary_high")))
-            .withColumn("salary_low_whole", to_whole(F.col("salary_low"))))
-    reason = (F.when(F.col("key").isNull(), F.lit("bad_key"))
-              .when(F.col("_known"), F.lit("already_loaded"))
-              .when(F.col("salary_whole").isNull(), F.lit("bad_salary")))
-    if feed == "B":
-        rows = rows.withColumn("start_date", normalise_date(F.col("budgeted_start"),
-                                                            missing=cfg.missing_start_date))
-        reason = reason.when(F.col("start_date").isNull(), F.lit("bad_start_date"))
-    rows = rows.withColumn("reason", reason)
-    valid = rows.where(F.col("reason").isNull())
-    body = [c for c in valid.columns if c not in ("key", "_known", "reason")]
-    chosen = _pick_one(valid, "key", body)
-    repeats = valid.join(chosen.select("key", *[F.col(c).alias(f"_k_{c}") for c in body]), "key")
-    same = None
-    for c in body:
-        cond = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        same = cond if same is None else same & cond
-    repeats = repeats.where(~same).withColumn("reason", F.lit("duplicate_key"))
+    rows, chosen, repeats = judge_rows(rows, known, feed, cfg)
 
     users = read_table(spark, root, "users")
     contacts = read_table(spark, root, "contacts")
@@ -242,7 +258,7 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
         jobs = jobs.join(coaches, "coach", "left")
     payload = job_payload(jobs, feed, cfg)
     rejects = (rows.where(F.col("reason").isNotNull())
-               .unionByName(repeats.select(*rows.columns))
+               .unionByName(repeats)
                .select("feed", "run_date", "req_id", F.lit("load").alias("stage"), "reason"))
     # Rejects are materialised before the jobs table changes, since they are
     # judged against it.
@@ -256,6 +272,50 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
     return {"loaded": appended, "n_loaded": appended.count(), "n_failed": n_failed}
 
 
+# Reasons a reviewed row is not loaded, in the order they are decided.
+LOAD_REASONS = ("bad_key", "already_loaded", "bad_salary", "bad_start_date", "duplicate_key")
+
+
+def _feed_rows(spark: SparkSession, root: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """A feed's reviewed rows with their load key, and the registry's keys of that feed."""
+    rows = read_table(spark, root, "review_rows").where(F.col("feed") == feed).distinct()
+    if feed == "C":
+        return rows.withColumn("key", nonempty_key(F.col("req_id"))), known_c(spark, root)
+    return (rows.withColumn("key", whole_number_key(F.col("req_id"))),
+            known_whole(spark, root, feed))
+
+
+def load_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What the evening load would do with every reviewed day of every feed, before it runs.
+
+    Each day is judged against the registry as exported, as if it were loaded
+    alone: rows, rows per reject reason, requisitions that would be loaded and
+    those whose owner resolves to no user. Nothing is written.
+    """
+    users = read_table(spark, root, "users")
+    parts = []
+    for feed in ("A", "B", "C"):
+        rows, known = _feed_rows(spark, root, feed)
+        judged, chosen, repeats = judge_rows(rows, known, feed, LoadConfig(feed), by=("run_date",))
+        rejected = judged.where(F.col("reason").isNotNull()).unionByName(repeats)
+        reasons = rejected.groupBy("run_date").agg(
+            *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in LOAD_REASONS])
+        owners = _resolve_owner_ids(chosen, users, "owner", feed)
+        loads = (chosen.join(owners, "owner", "left").groupBy("run_date")
+                 .agg(F.count("*").alias("n_to_load"),
+                      F.count_if(F.col("owner_id").isNull()).alias("n_owner_unresolved")))
+        days = judged.groupBy("run_date").agg(F.count("*").alias("n_rows"))
+        part = (days.join(reasons, "run_date", "left").join(loads, "run_date", "left")
+                .withColumn("feed", F.lit(feed)))
+        parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    counts = ["n_rows", *[f"n_{r}" for r in LOAD_REASONS], "n_to_load", "n_owner_unresolved"]
+    return out.select("feed", "run_date",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def job_payload(df: DataFrame, feed: str, cfg: LoadConfig) -> DataFrame:
     """The job record of each loaded row."""
     common = [F.col("key").alias("req_id"), "job_name", "owner_id", "contact_id",

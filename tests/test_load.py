@@ -33,3 +33,15 @@ def test_created_contacts_are_new_and_distinct(spark):
     existing = {r.contact_id for r in read_table(spark, root, "contacts").collect()}
     assert not set(ids) & existing
     assert got.where((F.col("status") == "none") & F.col("contact_id").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("feed", ["A", "C"])
+def test_preview_matches_a_fresh_load(spark, scratch, feed):
+    root = f"{data_root()}/odd"
+    day = load.latest_run_date(spark, root, feed)
+    preview = (load.load_preview(spark, root)
+               .where((F.col("feed") == feed) & (F.col("run_date") == F.lit(day))).first())
+    result = load.load_batch(spark, root, feed, day, scratch)
+    assert preview.n_to_load == result["n_loaded"]
+    rejected = sum(preview[f"n_{r}"] for r in load.LOAD_REASONS)
+    assert rejected == result["n_failed"]
