@@ -123,34 +123,34 @@ SNAPSHOT_FIELDS = ("status", "salary_range", "recruiter", "title")
 def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions added, removed or changed between consecutive export days.
 
-    Two days' line sets are equal when both have the same number of distinct
-    tuples and every tuple of one day is matched in the other (a null-safe join),
-    so no set is ever collected into one row.
+    Each day's line tuples are compared with the previous day's, relabelled to
+    the day they are compared against. One aggregation over (key, day, tuple)
+    tells which side holds each distinct tuple (nulls compare equal, as in a
+    set), a second one counts per (key, day): the key is added when the
+    previous day has no tuple, removed when the day has none, and changed
+    unless both sides hold the same tuples. No set is collected into one row
+    and no tuple-level join is needed.
     """
     days = F.broadcast(export_days(spark, root).select("export_date", "prev_date"))
     tuples = (feed_a(spark, root).where(F.col("key").isNotNull())
-              .select("key", "export_date", *SNAPSHOT_FIELDS).distinct())
-    # The previous day's tuples, relabelled with the day they are compared against.
-    shifted = (tuples.withColumnRenamed("export_date", "prev_date")
-               .join(days, "prev_date").drop("prev_date"))
-    cur = tuples.alias("c")
-    prv = shifted.alias("p")
-    cond = [F.col("c.key") == F.col("p.key"), F.col("c.export_date") == F.col("p.export_date")]
-    cond += [F.col(f"c.{f}").eqNullSafe(F.col(f"p.{f}")) for f in SNAPSHOT_FIELDS]
-    matched = (cur.join(prv, cond, "inner")
-               .groupBy(F.col("c.key").alias("key"), F.col("c.export_date").alias("export_date"))
-               .agg(F.count("*").alias("n_matched")))
-    n_cur = (tuples.join(days.where(F.col("prev_date").isNotNull()), "export_date")
-             .groupBy("key", "export_date").agg(F.count("*").alias("n_cur")))
-    n_prev = shifted.groupBy("key", "export_date").agg(F.count("*").alias("n_prev"))
-    both = (n_cur.join(n_prev, ["key", "export_date"], "full")
-            .join(matched, ["key", "export_date"], "left"))
-    change = (F.when(F.col("n_prev").isNull(), F.lit("added"))
-              .when(F.col("n_cur").isNull(), F.lit("removed"))
-              .when((F.col("n_cur") != F.col("n_prev"))
-                    | (F.coalesce(F.col("n_matched"), F.lit(0)) != F.col("n_cur")),
+              .select("key", "export_date", *SNAPSHOT_FIELDS))
+    current = (tuples.join(days.where(F.col("prev_date").isNotNull()).select("export_date"),
+                           "export_date", "left_semi")
+               .withColumn("_cur", F.lit(1)).withColumn("_prev", F.lit(0)))
+    previous = (tuples.withColumnRenamed("export_date", "prev_date")
+                .join(days, "prev_date").drop("prev_date")
+                .withColumn("_cur", F.lit(0)).withColumn("_prev", F.lit(1)))
+    sides = (current.unionByName(previous)
+             .groupBy("key", "export_date", *SNAPSHOT_FIELDS)
+             .agg(F.max("_cur").alias("_cur"), F.max("_prev").alias("_prev")))
+    per_key = sides.groupBy("key", "export_date").agg(
+        F.sum("_cur").alias("n_cur"), F.sum("_prev").alias("n_prev"),
+        F.sum(F.col("_cur") * F.col("_prev")).alias("n_both"))
+    change = (F.when(F.col("n_prev") == 0, F.lit("added"))
+              .when(F.col("n_cur") == 0, F.lit("removed"))
+              .when((F.col("n_cur") != F.col("n_prev")) | (F.col("n_both") != F.col("n_cur")),
                     F.lit("changed")))
-    return (both.select("export_date", F.col("key").alias("req_id"), change.alias("change"))
+    return (per_key.select("export_date", F.col("key").alias("req_id"), change.alias("change"))
             .where(F.col("change").isNotNull()))
 
 
