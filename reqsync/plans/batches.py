@@ -25,10 +25,12 @@ from reqsync.operators.quality import drop_exempt_duplicates
 from reqsync.operators.rules import (alias_names, exclude_keys, filter_marker, filter_recent,
                                      filter_roster, watchlist_flag)
 from reqsync.operators.reconcile import append_rows, new_records, shadowed_keys
-from reqsync.plans.common import feed_b, feed_c, is_open_phase, known_c, known_whole
+from reqsync.plans.common import (FEED_B_CTES, feed_b, feed_c, is_open_phase, known_c,
+                                  known_whole, whole_sql)
 from reqsync.plans.feed_a import latest_export_date, openings_feed_a
-from reqsync.plans.feed_b import (LOOKBACK_DAYS, SECOND_SITE_SUFFIX, SECOND_SITE_UNIT,
-                                  employment_type, grade_key, normalise_flsa, record_type)
+from reqsync.plans.feed_b import (LOOKBACK_DAYS, OPEN_PHASE_SQL, RECRUITER_TIERS_CTES,
+                                  SECOND_SITE_SUFFIX, SECOND_SITE_UNIT, employment_type,
+                                  grade_key, normalise_flsa, record_type)
 from reqsync.plans.feed_c import NON_EXEMPT_CLASSES, OPEN_MARKER
 from reqsync.sources.tables import read_table
 
@@ -229,6 +231,38 @@ def feed_b_rejects(spark: SparkSession, root: str,
             .drop("key"))
 
 
+FEED_B_FATES_SQL = f"""WITH {FEED_B_CTES}, {RECRUITER_TIERS_CTES},
+adm AS (SELECT recruiter, (hc AND (n1 = 1 OR (n1 > 1 AND n2 >= 1))) AS admitted FROM j),
+kn AS (SELECT DISTINCT {whole_sql('req_key')} AS key FROM known_jobs WHERE feed = 'B'),
+f AS (SELECT fb.export_date, fb.source_file, fb.req_number, fb.key,
+  CASE WHEN fb.key IS NULL THEN 'bad_key'
+    WHEN NOT coalesce({OPEN_PHASE_SQL}, false) THEN 'not_open'
+    WHEN fb.key IN (SELECT key FROM kn WHERE key IS NOT NULL) THEN 'already_known'
+    WHEN fb.created_at IS NULL THEN 'no_created_at'
+    WHEN CAST(fb.created_at AS DATE) < fb.export_date - INTERVAL 100 DAY THEN 'too_old'
+    WHEN NOT coalesce(adm.admitted, false) THEN 'recruiter_not_admitted' END AS reason
+  FROM fb LEFT JOIN adm ON adm.recruiter IS NOT DISTINCT FROM fb.recruiter)"""
+
+FEED_B_REJECTS_SQL = f"""{FEED_B_FATES_SQL}
+SELECT 'B' AS feed, export_date AS run_date, source_file, req_number,
+  CASE reason WHEN 'bad_key' THEN 'key' WHEN 'not_open' THEN 'status'
+    WHEN 'already_known' THEN 'registry' WHEN 'recruiter_not_admitted' THEN 'roster'
+    ELSE 'lookback' END AS stage, reason
+FROM f WHERE reason IS NOT NULL"""
+
+FEED_B_RUN_DIGEST_SQL = f"""{FEED_B_FATES_SQL},
+d AS (SELECT export_date AS run_date, count(*) AS n_lines,
+  count(*) FILTER (WHERE reason = 'bad_key') AS n_bad_key,
+  count(*) FILTER (WHERE reason = 'not_open') AS n_not_open,
+  count(*) FILTER (WHERE reason = 'already_known') AS n_already_known,
+  count(*) FILTER (WHERE reason = 'no_created_at') AS n_no_created_at,
+  count(*) FILTER (WHERE reason = 'too_old') AS n_too_old,
+  count(*) FILTER (WHERE reason = 'recruiter_not_admitted') AS n_recruiter_not_admitted,
+  count(DISTINCT key) FILTER (WHERE reason IS NULL) AS n_candidates FROM f GROUP BY 1)
+SELECT *, CASE WHEN n_candidates = 0 THEN 'empty' WHEN n_candidates > 500 THEN 'over_cap'
+  ELSE 'ok' END AS status FROM d"""
+
+
 def feed_b_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
                       cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
     """One outcome row per feed B export day: lines, rejects by reason, distinct batch
