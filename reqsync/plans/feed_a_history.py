@@ -95,6 +95,42 @@ SELECT g.key AS req_id, first_seen, last_seen, first_open, last_open, n_days,
   ks.status AS final_status FROM g JOIN ks ON ks.key = g.key AND ks.export_date = g.last_seen"""
 
 
+FILLED_STATUS = "Filled"
+
+
+def time_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Requisitions that were open and later filled: the first open day, the first
+    filled day after it, the days between, and the recruiter on the filled day.
+
+    Statuses are each key's daily value (least text among the day's counted
+    lines); one aggregation per key, so no key's days meet in one window.
+    """
+    ks = key_day_status(spark, root).join(
+        feed_a(spark, root).where(F.col("key").isNotNull())
+        .groupBy("key", "export_date").agg(F.min("recruiter").alias("recruiter")),
+        ["key", "export_date"])
+    opened = ks.groupBy("key").agg(
+        F.min(F.when(F.col("status") == OPEN_STATUS, F.col("export_date"))).alias("first_open"))
+    filled = (ks.where(F.col("status") == FILLED_STATUS).join(opened, "key")
+              .where(F.col("export_date") > F.col("first_open"))
+              .groupBy("key", "first_open")
+              .agg(F.min(F.struct("export_date", "recruiter")).alias("_f")))
+    return filled.select(
+        F.col("key").alias("req_id"), "first_open", F.col("_f.export_date").alias("filled_on"),
+        F.datediff(F.col("_f.export_date"), F.col("first_open")).alias("days_to_fill"),
+        F.col("_f.recruiter").alias("recruiter"))
+
+
+TIME_TO_FILL_SQL = f"""WITH {KEY_DAY_CTES},
+o AS (SELECT key, min(export_date) AS first_open FROM ks WHERE status = 'Open' GROUP BY key),
+f AS (SELECT ks.key, o.first_open,
+  min({{'d': ks.export_date, 'r': ks.recruiter}}).r AS recruiter,
+  min(ks.export_date) AS filled_on FROM ks JOIN o USING (key)
+  WHERE ks.status = 'Filled' AND ks.export_date > o.first_open GROUP BY ks.key, o.first_open)
+SELECT key AS req_id, first_open, filled_on,
+  CAST(date_diff('day', first_open, filled_on) AS INTEGER) AS days_to_fill, recruiter FROM f"""
+
+
 def recruiter_reassignments(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions handed to another recruiter since their previous appearance."""
     kr = key_day_status(spark, root, "recruiter")
