@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reqsync.functions.keys import digits_key
 from reqsync.functions.numbers import range_midpoint
 from reqsync.functions.text import joined, location_parts
 from reqsync.operators.joins import bounded_broadcast
@@ -465,6 +466,31 @@ def _first_open_days(spark: SparkSession, root: str) -> DataFrame:
     return lines.groupBy("key").agg(F.min("export_date").alias("export_date"))
 
 
+def registry_load_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How long feed A requisitions waited between first appearing open and being
+    loaded: per registry job of feed A whose key was ever open in an export, the
+    first open day, the load day and the days between (negative when the job
+    was loaded before the export showed it open)."""
+    jobs = (read_table(spark, root, "known_jobs").where(F.col("feed") == "A")
+            .select("job_id", digits_key(F.col("req_key")).alias("key"),
+                    F.to_date(F.col("loaded_at")).alias("loaded_on"))
+            .where(F.col("key").isNotNull()))
+    first = _first_open_days(spark, root).withColumnRenamed("export_date", "first_open")
+    out = jobs.join(first, "key")
+    return out.select("job_id", F.col("key").alias("req_id"), "first_open", "loaded_on",
+                      F.datediff(F.col("loaded_on"), F.col("first_open")).alias("lag_days"))
+
+
+REGISTRY_LOAD_LAG_SQL = f"""WITH {FEED_A_CTES},
+fo AS (SELECT key, min(export_date) AS first_open FROM ca
+  WHERE status = 'Open' AND key IS NOT NULL GROUP BY key),
+j AS (SELECT job_id, TRY_CAST(req_key AS BIGINT) AS key, CAST(loaded_at AS DATE) AS loaded_on
+  FROM known_jobs WHERE feed = 'A' AND regexp_full_match(req_key, '[0-9]+'))
+SELECT j.job_id, j.key AS req_id, fo.first_open, j.loaded_on,
+  CAST(date_diff('day', fo.first_open, j.loaded_on) AS INTEGER) AS lag_days
+FROM j JOIN fo USING (key)"""
+
+
 def daily_new_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions first seen open on each export day, and how many the registry lacks."""
     first = with_known_flag(_first_open_days(spark, root), known_a(spark, root))

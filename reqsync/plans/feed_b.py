@@ -227,6 +227,34 @@ SELECT key AS req_number, created, first_export,
   date_diff('day', created, first_export) > 100 AS beyond_lookback FROM k"""
 
 
+# Age buckets of open requisitions in days since creation, upper bounds inclusive.
+AGE_BUCKETS = ((30, "0-30"), (60, "31-60"), (LOOKBACK_DAYS, "61-100"))
+
+
+def open_requisition_ages(spark: SparkSession, root: str) -> DataFrame:
+    """Open requisitions of each weekly export by days since creation, in buckets,
+    so the look-back of the daily run can be judged against how old openings get.
+    Requisitions without a creation time are counted as 'unknown'."""
+    lines = feed_b(spark, root).where(F.col("key").isNotNull()
+                                      & is_open_phase(F.col("phase"), F.col("state")))
+    age = F.datediff(F.col("export_date"), F.to_date(F.col("created_at")))
+    bucket = F.when(age.isNull(), F.lit("unknown"))
+    for upper, label in AGE_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(f">{LOOKBACK_DAYS}"))
+    return (lines.select("export_date", "key", bucket.alias("age_bucket"))
+            .groupBy("export_date", "age_bucket")
+            .agg(F.countDistinct("key").alias("n_requisitions")))
+
+
+OPEN_REQUISITION_AGES_SQL = f"""WITH {FEED_B_CTES},
+a AS (SELECT export_date, key, date_diff('day', CAST(created_at AS DATE), export_date) AS age
+  FROM fb WHERE key IS NOT NULL AND {OPEN_PHASE_SQL})
+SELECT export_date, CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 30 THEN '0-30'
+  WHEN age <= 60 THEN '31-60' WHEN age <= 100 THEN '61-100' ELSE '>100' END AS age_bucket,
+  count(DISTINCT key) AS n_requisitions FROM a GROUP BY 1, 2"""
+
+
 def title_normalisation(spark: SparkSession, root: str) -> DataFrame:
     """Titles shortened and reduced to the base title used in job names."""
     titles = read_table(spark, root, "feed_b").select("title").where(
