@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from reqsync.functions.dates import MISSING_START_DATE, normalise_date, stamp_date
 from reqsync.functions.keys import nonempty_key, whole_number_key
 from reqsync.functions.numbers import to_whole
+from reqsync.functions.text import name_match_key
 from reqsync.operators import resolve
 from reqsync.plans.common import known_c, known_whole, whole_sql
 from reqsync.session import shared_dir
@@ -316,6 +317,61 @@ def load_preview(spark: SparkSession, root: str) -> DataFrame:
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
+def load_replay_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and reviewed day, what the evening loads would have done had every
+    day been loaded in order: rows, rejects by reason, jobs loaded and contacts
+    created.
+
+    One set-based plan instead of a loop over days. A key is loaded on the first
+    day it has a row that passes the row rules; its rows on later days count as
+    already loaded, and differing valid rows of that first day as duplicate
+    keys. A missing contact is created on the first day a loaded row needs it.
+    Nothing is written.
+    """
+    contacts = read_table(spark, root, "contacts")
+    ckeys = contacts.select(name_match_key(F.col("name")).alias("_k")).distinct()
+    parts = []
+    for feed in ("A", "B", "C"):
+        cfg = LoadConfig(feed)
+        rows, known = _feed_rows(spark, root, feed)
+        judged, chosen, repeats = judge_rows(rows, known, feed, cfg, by=("run_date",))
+        first_day = chosen.groupBy("key").agg(F.min("run_date").alias("_first"))
+        later = (F.col("key").isNotNull() & F.col("_first").isNotNull()
+                 & (F.col("run_date") > F.col("_first")))
+        judged = judged.join(first_day, "key", "left")
+        reason = (F.when(F.col("reason").isin("bad_key", "already_loaded"), F.col("reason"))
+                  .when(later, F.lit("already_loaded")).otherwise(F.col("reason")))
+        judged = judged.withColumn("reason", reason)
+        loaded = chosen.join(first_day, "key").where(F.col("run_date") == F.col("_first"))
+        dup = (repeats.join(first_day, "key").where(F.col("run_date") == F.col("_first"))
+               .select("run_date", F.lit("duplicate_key").alias("reason")))
+        rejected = judged.where(F.col("reason").isNotNull()).select("run_date", "reason") \
+            .unionByName(dup)
+        reasons = rejected.groupBy("run_date").agg(
+            *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in LOAD_REASONS])
+        # Contacts the loaded rows need that neither exist nor were created earlier.
+        toks = F.split(F.trim(F.col("contact")), " ")
+        needs = (loaded.where(F.col("contact").isNotNull())
+                 .select("run_date", name_match_key(F.col("contact")).alias("_k"),
+                         F.when(F.size(toks) >= 2, name_match_key(
+                             F.concat(F.get(toks, 0), F.lit(" "), F.get(toks, 1)))).alias("_sk"))
+                 .join(ckeys, "_k", "left_anti")
+                 .where(F.col("_sk").isNotNull())
+                 .join(ckeys.withColumnRenamed("_k", "_sk"), "_sk", "left_anti"))
+        created = (needs.groupBy("_sk").agg(F.min("run_date").alias("run_date"))
+                   .groupBy("run_date").agg(F.count("*").alias("n_contacts_created")))
+        loads = loaded.groupBy("run_date").agg(F.count("*").alias("n_loaded"))
+        days = judged.groupBy("run_date").agg(F.count("*").alias("n_rows"))
+        parts.append(days.join(reasons, "run_date", "left").join(loads, "run_date", "left")
+                     .join(created, "run_date", "left").withColumn("feed", F.lit(feed)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    counts = ["n_rows", *[f"n_{r}" for r in LOAD_REASONS], "n_loaded", "n_contacts_created"]
+    return out.select("feed", "run_date",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def job_payload(df: DataFrame, feed: str, cfg: LoadConfig) -> DataFrame:
     """The job record of each loaded row."""
     common = [F.col("key").alias("req_id"), "job_name", "owner_id", "contact_id",

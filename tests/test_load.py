@@ -45,3 +45,19 @@ def test_preview_matches_a_fresh_load(spark, scratch, feed):
     assert preview.n_to_load == result["n_loaded"]
     rejected = sum(preview[f"n_{r}"] for r in load.LOAD_REASONS)
     assert rejected == result["n_failed"]
+
+
+@pytest.mark.parametrize("feed", ["A", "C"])
+def test_replay_outcomes_match_loading_day_by_day(spark, scratch, feed):
+    root = f"{data_root()}/odd"
+    days = sorted(r.run_date for r in read_table(spark, root, "review_rows")
+                  .where(F.col("feed") == feed).select("run_date").distinct().collect())[:3]
+    replay = {r.run_date: r for r in load.load_replay_outcomes(spark, root)
+              .where(F.col("feed") == feed).collect()}
+    for day in days:
+        result = load.load_batch(spark, root, feed, day, scratch)
+        got = replay[day]
+        assert got.n_loaded == result["n_loaded"], day
+        assert sum(got[f"n_{r}"] for r in load.LOAD_REASONS) == result["n_failed"], day
+        made = spark.read.parquet(f"{scratch}/contacts").count()
+        assert sum(replay[d].n_contacts_created for d in days if d <= day) == made, day
