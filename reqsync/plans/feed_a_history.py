@@ -131,6 +131,42 @@ SELECT key AS req_id, first_open, filled_on,
   CAST(date_diff('day', first_open, filled_on) AS INTEGER) AS days_to_fill, recruiter FROM f"""
 
 
+def recruiter_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per recruiter and month of first opening: feed A requisitions opened, how many
+    were later filled, and their mean days to fill.
+
+    A requisition counts for the recruiter named on its first open day (least
+    text among that day's counted lines). Two small aggregations per key, then
+    one per (recruiter, month).
+    """
+    ks = (feed_a(spark, root).where(F.col("key").isNotNull())
+          .groupBy("key", "export_date")
+          .agg(F.min("status").alias("status"), F.min("recruiter").alias("recruiter")))
+    opened = (ks.where(F.col("status") == OPEN_STATUS).groupBy("key")
+              .agg(F.min(F.struct("export_date", "recruiter")).alias("_o"))
+              .select("key", F.col("_o.export_date").alias("first_open"),
+                      F.col("_o.recruiter").alias("recruiter")))
+    filled = time_to_fill(spark, root).select(F.col("req_id").alias("key"), "days_to_fill")
+    per_key = opened.join(filled, "key", "left")
+    return (per_key.groupBy("recruiter", F.date_trunc("month", "first_open").cast("date")
+                            .alias("month"))
+            .agg(F.count("*").alias("n_opened"),
+                 F.count("days_to_fill").alias("n_filled"),
+                 F.avg("days_to_fill").alias("avg_days_to_fill")))
+
+
+RECRUITER_SCORECARD_SQL = f"""WITH {KEY_DAY_CTES},
+op AS (SELECT key, min({{'d': export_date, 'r': recruiter}}) AS v FROM ks
+  WHERE status = 'Open' GROUP BY key),
+t AS (SELECT ks.key, CAST(date_diff('day', min(op.v.d), min(ks.export_date)) AS INTEGER)
+  AS days_to_fill FROM ks JOIN op USING (key)
+  WHERE ks.status = 'Filled' AND ks.export_date > op.v.d GROUP BY ks.key)
+SELECT op.v.r AS recruiter, CAST(date_trunc('month', op.v.d) AS DATE) AS month,
+  count(*) AS n_opened, count(t.days_to_fill) AS n_filled,
+  avg(t.days_to_fill) AS avg_days_to_fill
+FROM op LEFT JOIN t USING (key) GROUP BY 1, 2"""
+
+
 def recruiter_reassignments(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions handed to another recruiter since their previous appearance."""
     kr = key_day_status(spark, root, "recruiter")
