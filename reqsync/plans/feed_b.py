@@ -255,6 +255,51 @@ SELECT export_date, CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 30 THEN '0-
   count(DISTINCT key) AS n_requisitions FROM a GROUP BY 1, 2"""
 
 
+FILLED_PHASE = "Filled"
+
+
+def recruiter_scorecard_b(spark: SparkSession, root: str) -> DataFrame:
+    """Per recruiter value and month of first opening: feed B requisitions opened,
+    how many reached the filled phase in a later export, and their mean days to fill.
+
+    A requisition is open in an export when any of its lines there has an open
+    phase and state; it counts for the recruiter value on its first open export
+    (least text among that export's lines).
+    """
+    lines = feed_b(spark, root).where(F.col("key").isNotNull())
+    per_day = lines.groupBy("key", "export_date").agg(
+        F.bool_or(is_open_phase(F.col("phase"), F.col("state"))).alias("is_open"),
+        F.bool_or(F.coalesce(F.col("phase") == FILLED_PHASE, F.lit(False))).alias("is_filled"),
+        F.min("recruiter").alias("recruiter"))
+    opened = (per_day.where("is_open").groupBy("key")
+              .agg(F.min(F.struct("export_date", "recruiter")).alias("_o"))
+              .select("key", F.col("_o.export_date").alias("first_open"),
+                      F.col("_o.recruiter").alias("recruiter")))
+    filled = (per_day.where("is_filled").join(opened.select("key", "first_open"), "key")
+              .where(F.col("export_date") > F.col("first_open"))
+              .groupBy("key", "first_open").agg(F.min("export_date").alias("filled_on"))
+              .select("key", F.datediff("filled_on", "first_open").alias("days_to_fill")))
+    return (opened.join(filled, "key", "left")
+            .groupBy("recruiter", F.date_trunc("month", "first_open").cast("date").alias("month"))
+            .agg(F.count("*").alias("n_opened"), F.count("days_to_fill").alias("n_filled"),
+                 F.avg("days_to_fill").alias("avg_days_to_fill")))
+
+
+RECRUITER_SCORECARD_B_SQL = f"""WITH {FEED_B_CTES},
+kd AS (SELECT key, export_date, bool_or(coalesce({OPEN_PHASE_SQL}, false)) AS is_open,
+  bool_or(coalesce(phase = 'Filled', false)) AS is_filled, min(recruiter) AS recruiter
+  FROM fb WHERE key IS NOT NULL GROUP BY key, export_date),
+op AS (SELECT key, min({{'d': export_date, 'r': recruiter}}) AS v FROM kd WHERE is_open
+  GROUP BY key),
+t AS (SELECT kd.key, CAST(date_diff('day', min(op.v.d), min(kd.export_date)) AS INTEGER)
+  AS days_to_fill FROM kd JOIN op USING (key)
+  WHERE kd.is_filled AND kd.export_date > op.v.d GROUP BY kd.key)
+SELECT op.v.r AS recruiter, CAST(date_trunc('month', op.v.d) AS DATE) AS month,
+  count(*) AS n_opened, count(t.days_to_fill) AS n_filled,
+  avg(t.days_to_fill) AS avg_days_to_fill
+FROM op LEFT JOIN t USING (key) GROUP BY 1, 2"""
+
+
 def title_normalisation(spark: SparkSession, root: str) -> DataFrame:
     """Titles shortened and reduced to the base title used in job names."""
     titles = read_table(spark, root, "feed_b").select("title").where(
