@@ -90,7 +90,7 @@ def canonical_turns(records: DataFrame, record: str, into: str = "turns",
 
 def escape(text: Column) -> Column:
     """Put a backslash before the bar of every ``<|``, behind those that are there already."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: Column) -> Column:
