@@ -104,26 +104,49 @@ def _column_blocks(size: int, blocks: int):
     return run
 
 
-def _shared_in_block(table: pa.Table) -> pa.Table:
-    """How many shingles of one column block each document shares with another one."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-    keys, owners, common = (joined(k, np.uint32) for k in ("keys", "owners", "common"))
-    order = np.argsort(keys)
-    keys, owners = keys[order], owners[order]
-    shared = np.zeros(len(keys), bool)
-    same = keys[1:] == keys[:-1]
-    shared[1:] |= same
-    shared[:-1] |= same
-    if len(common) and len(keys):
-        common = np.unique(common)
-        at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-        shared |= common[at] == keys
-    docs, counts = np.unique(owners[shared], return_counts=True)
-    return pa.table({
-        "doc_hash": pa.array(np.concatenate([docs, joined("docs", np.uint32)]).view(np.int32)),
-        "shared": pa.array(np.concatenate([counts, joined("tallies", np.int32)]).astype(np.int64))})
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def _shared_in_block(ranges: int):
+    """How many shingles of one column block each document shares with another one.
+
+    The counts leave as arrays, one for each of ``ranges`` ranges of document hashes.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        keys, owners, common = (_joined(table, k, np.uint32) for k in ("keys", "owners", "common"))
+        order = np.argsort(keys)
+        keys, owners = keys[order], owners[order]
+        shared = np.zeros(len(keys), bool)
+        same = keys[1:] == keys[:-1]
+        shared[1:] |= same
+        shared[:-1] |= same
+        if len(common) and len(keys):
+            common = np.unique(common)
+            at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+            shared |= common[at] == keys
+        docs, counts = _tallied(np.concatenate([owners[shared], _joined(table, "docs", np.uint32)]),
+                                np.concatenate([np.ones(shared.sum(), np.int32),
+                                                _joined(table, "tallies", np.int32)]))
+        edges = np.searchsorted(docs, np.arange(ranges + 1) * 2 ** 32 // ranges)
+        parts = [k for k in range(ranges) if edges[k] < edges[k + 1]]
+        return pa.table({
+            "range": pa.array(parts, pa.int64()),
+            "docs": pa.array([docs[edges[k]:edges[k + 1]].tobytes() for k in parts], pa.binary()),
+            "tallies": pa.array([counts[edges[k]:edges[k + 1]].tobytes() for k in parts], pa.binary())})
+    return run
+
+
+def _tallied(docs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct documents in order, each with the sum of its counts."""
+    docs, place = np.unique(docs, return_inverse=True)
+    return docs, np.bincount(place, weights=counts, minlength=len(docs)).astype(np.int32)
+
+
+def _shared_in_range(table: pa.Table) -> pa.Table:
+    """Sum the counts of all column blocks for the documents of one range."""
+    docs, counts = _tallied(_joined(table, "docs", np.uint32), _joined(table, "tallies", np.int32))
+    return pa.table({"doc_hash": docs.view(np.int32), "shared": counts.astype(np.int64)})
 
 
 def _sets(size: int):
@@ -208,8 +231,9 @@ def _candidates(docs: DataFrame, summaries: DataFrame, size: int, percent: int)
     shared = (docs.select(name.alias("doc_hash"), "text")
               .mapInArrow(_column_blocks(size, blocks), "block long, keys binary, owners binary, "
                           "common binary, docs binary, tallies binary")
-              .groupBy("block").applyInArrow(_shared_in_block, "doc_hash int, shared long")
-              .groupBy("doc_hash").agg(F.sum("shared").alias("shared")))
+              .groupBy("block").applyInArrow(_shared_in_block(blocks),
+                                            "range long, docs binary, tallies binary")
+              .groupBy("range").applyInArrow(_shared_in_range, "doc_hash int, shared long"))
     first = (summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
              .groupBy("digest", "digest_2", "n_shingles", "n_counted")
              .agg(F.min("doc_id").alias("doc_id")))
