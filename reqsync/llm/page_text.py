@@ -163,10 +163,18 @@ def subtree_hashes(blocks: list[tuple[Element, str]]) -> set[int]:
     return found
 
 
-def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
-    """The page's blocks outside deleted elements, joined by line feeds."""
-    kept = []
-    for element, text in parse(page):
+def main_text(page: str, template: frozenset[int] | None = None) -> str:
+    """The page's blocks outside deleted elements, joined by line feeds.
+
+    Without a template, as on hosts with too few pages to count, a page that
+    marks its article keeps only that.
+    """
+    kept, blocks = [], parse(page)
+    only_article = template is None and any(e.inside_article for e, _ in blocks)
+    template = template or frozenset()
+    for element, text in blocks:
+        if only_article and not element.inside_article:
+            continue
         while element is not None and not element.deleted and (
                 element.inside_article or element.holds_article or element.hash not in template):
             element = element.parent
@@ -188,12 +196,12 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates: dict[str | None, frozenset[int]] = {}
+        templates: dict[str | None, frozenset[int] | None] = {}
         texts = []
         for host, template, page in zip(batch.column("host").to_pylist(), batch.column("template"),
                                         batch.column("html")):
             if host not in templates:
-                templates[host] = frozenset(template.as_py() or ())
+                templates[host] = frozenset(template.as_py()) if template.is_valid else None
             texts.append(main_text(page.as_py() or "", templates[host]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
