@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.text import name_match_key, split_last_first, whitespace_tokens
 from reqsync.operators.ids import number_rows
-from reqsync.operators.joins import bounded_broadcast
 
 
 def recruiter_tiers(names: DataFrame, users: DataFrame, col: str = "recruiter") -> DataFrame:
@@ -33,8 +32,8 @@ def recruiter_tiers(names: DataFrame, users: DataFrame, col: str = "recruiter")
         "user_id", "name", "coach", name_match_key(F.col("last_name")).alias("_lk"),
         name_match_key(F.col("first_name")).alias("_fk"))
     user = F.min(F.struct("user_id", "name", "coach"))
-    tier1 = bounded_broadcast(act.groupBy("_lk").agg(F.count("*").alias("n1"), user.alias("u1")))
-    tier2 = bounded_broadcast(act.groupBy("_lk", "_fk")
+    tier1 = act.groupBy("_lk").agg(F.count("*").alias("n1"), user.alias("u1"))
+    tier2 = (act.groupBy("_lk", "_fk")
                               .agg(F.count("*").alias("n2"), user.alias("u2")))
     out = probe.join(tier1, "_lk", "left").join(tier2, ["_lk", "_fk"], "left")
     return (out.withColumn("n1", F.coalesce(F.col("n1"), F.lit(0)))
@@ -127,9 +126,8 @@ def resolve_user(names: DataFrame, users: DataFrame, col: str = "owner",
     Quotes, '%' and '_' are ordinary characters: the comparison is an equi-join.
     """
     ukey = users.select("user_id", name_match_key(F.col("name")).alias("_k"))
-    exact = bounded_broadcast(ukey.groupBy("_k").agg(F.min("user_id").alias("_exact")))
-    suffix = bounded_broadcast(
-        ukey.where(F.length("_k") > 0)
+    exact = ukey.groupBy("_k").agg(F.min("user_id").alias("_exact"))
+    suffix = (ukey.where(F.length("_k") > 0)
         .select("user_id", F.explode(F.expr(_suffixes("_k"))).alias("_sfx"))
         .groupBy("_sfx").agg(F.min("user_id").alias("_suffix")))
     probe = (names.withColumn("_k", name_match_key(F.col(col)))

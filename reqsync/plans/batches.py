@@ -20,11 +20,10 @@ from reqsync.functions.numbers import coerce_number
 from reqsync.functions.text import (base_title, class_code, coded_title, first_two_tokens,
                                     shorten_title, strip_badge)
 from reqsync.operators import enrich, resolve
-from reqsync.operators.joins import bounded_broadcast
 from reqsync.operators.quality import drop_exempt_duplicates
 from reqsync.operators.rules import (alias_names, exclude_keys, filter_marker, filter_recent,
                                      filter_roster, watchlist_flag)
-from reqsync.operators.reconcile import append_rows, new_records, shadowed_keys
+from reqsync.operators.reconcile import append_rows, counted_lines, new_records, shadowed_keys
 from reqsync.plans.common import (FEED_B_CTES, feed_b, feed_c, is_open_phase, known_c,
                                   known_whole, whole_sql)
 from reqsync.plans.feed_a import latest_export_date, openings_feed_a
@@ -108,7 +107,8 @@ def _contains_any(c: Column, needles) -> Column:
 
 
 def _day_lines(df: DataFrame, run_date) -> DataFrame:
-    return df.where(F.col("export_date") == F.lit(run_date))
+    """Lines of the file that counts on ``run_date``."""
+    return counted_lines(df.where(F.col("export_date") == F.lit(run_date)))
 
 
 # ---------------------------------------------------------------- feed B
@@ -162,8 +162,7 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
         run_date = latest_export_date(spark, root, "feed_b")
     day = _day_lines(read_table(spark, root, "feed_b"), run_date)
     users = read_table(spark, root, "users")
-    admitted = bounded_broadcast(
-        resolve.admit_recruiters(day, users, cfg.admit_overrides)
+    admitted = (resolve.admit_recruiters(day, users, cfg.admit_overrides)
         .where("admitted").select("recruiter"))
     lines = _feed_b_new_open(spark, root, run_date, cfg).join(admitted, "recruiter", "left_semi")
     mapped = _feed_b_mapped(lines, cfg, grade_key(F.col("grade_code"), F.col("business_unit")))
@@ -171,7 +170,7 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
         "*", employment_type(F.col("title"), F.col("per_diem"), F.col("schedule")).alias("fte"),
         record_type(F.col("req_type")).alias("record_type"))
     banded = enrich.join_bands(mapped, read_table(spark, root, "pay_bands"), "pay_grade")
-    owners = bounded_broadcast(resolve.resolve_recruiter(day, users).select(
+    owners = (resolve.resolve_recruiter(day, users).select(
         F.col("recruiter").alias("_r"), F.col("owner").alias("_owner"),
         F.col("coach").alias("_coach")))
     out = banded.join(owners, banded.recruiter.eqNullSafe(owners._r), "left")
@@ -197,8 +196,7 @@ def feed_b_line_fates(spark: SparkSession, root: str,
     """
     lines = feed_b(spark, root)
     users = read_table(spark, root, "users")
-    admitted = bounded_broadcast(
-        resolve.admit_recruiters(lines, users, cfg.admit_overrides)
+    admitted = (resolve.admit_recruiters(lines, users, cfg.admit_overrides)
         .select(F.col("recruiter").alias("_r"), F.col("admitted").alias("_admitted")))
     known = known_whole(spark, root, "B").distinct().withColumn("_known", F.lit(True))
     flagged = (lines.join(known, "key", "left")
@@ -318,7 +316,7 @@ def openings_feed_b0(spark: SparkSession, root: str, run_date=None,
         .alias("fte"), F.lit("RPO").alias("record_type"))
     banded = enrich.join_bands(mapped, read_table(spark, root, "pay_bands"), "pay_grade",
                                unrounded_grades=())
-    employees = bounded_broadcast(resolve.resolve_employee(
+    employees = (resolve.resolve_employee(
         lines.select(F.col("_name").alias("recruiter")), read_table(spark, root, "employees"))
         .select(F.col("recruiter").alias("_n"), F.col("employee_id").alias("_emp")))
     out = banded.join(employees, banded._name.eqNullSafe(employees._n), "left")

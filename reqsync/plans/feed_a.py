@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from reqsync.functions.keys import digits_key
 from reqsync.functions.numbers import range_midpoint
 from reqsync.functions.text import joined, location_parts
-from reqsync.operators.joins import bounded_broadcast
 from reqsync.operators.quality import batch_status, out_of_range
 from reqsync.operators.reconcile import new_records
 from reqsync.plans.common import (FEED_A_CTES, OPEN_STATUS, active_users, feed_a, known_a,
@@ -335,7 +334,7 @@ def coach_workload(spark: SparkSession, root: str) -> DataFrame:
     lines = (feed_a(spark, root)
              .where((F.col("status") == OPEN_STATUS) & F.col("key").isNotNull())
              .withColumn("name_key", F.lower(F.trim(F.col("recruiter")))))
-    resolved = lines.join(bounded_broadcast(coaches), "name_key", "left")
+    resolved = lines.join(coaches, "name_key", "left")
     return resolved.groupBy("export_date", "coach").agg(F.countDistinct("key").alias("n_open"))
 
 

@@ -241,10 +241,15 @@ FROM cur FULL JOIN prv ON cur.key = prv.key AND cur.export_date = prv.export_dat
 WHERE prv.key IS NULL OR cur.key IS NULL OR cur.s IS DISTINCT FROM prv.s"""
 
 
+REPLAY_SCHEMA = "req_id bigint, n_lines bigint, batch_date date"
+
+
 def resend_differences(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions whose status differs between the first and the re-sent file of a day."""
-    lines = feed_a(spark, root, counted=False).where(F.col("key").isNotNull())
-    files = (lines.groupBy("export_date")
+    every = feed_a(spark, root, counted=False)
+    lines = every.where(F.col("key").isNotNull())
+    # A file counts even if none of its lines has a readable key.
+    files = (every.groupBy("export_date")
              .agg(F.min(F.struct("loaded_at", "source_file")).alias("_f"),
                   F.max(F.struct("loaded_at", "source_file")).alias("_l"),
                   F.countDistinct("source_file").alias("_n"))
@@ -265,7 +270,7 @@ def resend_differences(spark: SparkSession, root: str) -> DataFrame:
 
 
 RESEND_DIFFERENCES_SQL = f"""WITH {FEED_A_CTES},
-fl AS (SELECT DISTINCT export_date, source_file, loaded_at FROM fa WHERE key IS NOT NULL),
+fl AS (SELECT DISTINCT export_date, source_file, loaded_at FROM fa),
 r AS (SELECT export_date,
   first(source_file ORDER BY loaded_at, source_file) AS ff,
   first(source_file ORDER BY loaded_at DESC, source_file DESC) AS lf
@@ -311,7 +316,7 @@ def replay_openings(spark: SparkSession, root: str, out_dir: str, days_per_step:
             break
         known = initial
         if last_done is not None:
-            done = (spark.read.parquet(batches)
+            done = (spark.read.schema(REPLAY_SCHEMA).parquet(batches)
                     .where(F.col("batch_date") <= F.lit(last_done)).select(F.col("req_id").alias("key")))
             known = known.unionByName(done)
         lines = feed_a(spark, root).where(
@@ -345,7 +350,8 @@ def replay_openings_history(spark: SparkSession, root: str, out_dir: str | None
     the written batches."""
     out_dir = out_dir or f"{shared_dir(spark)}/replay-{uuid.uuid4().hex}"
     batches = replay_openings(spark, root, out_dir, days_per_step)
-    return spark.read.parquet(batches).select("req_id", "batch_date", "n_lines")
+    return (spark.read.schema(REPLAY_SCHEMA).parquet(batches)
+            .select("req_id", "batch_date", "n_lines"))
 
 
 REPLAY_OPENINGS_HISTORY_SQL = f"""WITH {FEED_A_CTES},

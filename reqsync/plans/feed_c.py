@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reqsync.functions.text import class_code, coded_title, strip_badge
 from reqsync.operators import enrich
-from reqsync.operators.joins import bounded_broadcast
 from reqsync.operators.quality import drop_exempt_duplicates
 from reqsync.operators.reconcile import shadowed_keys
 from reqsync.plans.common import FEED_C_CTES, KNOWN_C_SQL, feed_c, known_c, with_known_flag
@@ -88,6 +87,49 @@ SELECT src AS application_source, count(*) AS n_applications,
   count(*) FILTER (WHERE h) / count(*) AS hire_rate FROM a GROUP BY src"""
 
 
+def time_to_hire(spark: SparkSession, root: str) -> DataFrame:
+    """Days from application to hire date, by organisation and application source.
+
+    Applications count once over all exports, as their latest export describes
+    them; of several hire dates the earliest counts. Hires dated before their
+    application are counted as hired but not timed.
+    """
+    day = F.unix_date("export_date")
+    applied = F.to_date(F.try_to_timestamp("applied", F.lit("M/d/yyyy")))
+
+    def latest(column: str):
+        """The least value on the greatest day, with nulls behind every value."""
+        return F.min(F.struct((-day).alias("d"), F.col(column).isNull().alias("n"),
+                              F.col(column).alias("v")))["v"].alias(column)
+
+    applications = (feed_c(spark, root).where(F.col("application").isNotNull())
+                    .groupBy("application")
+                    .agg(F.min(applied).alias("applied_on"), latest("organisation"),
+                         latest("application_source")))
+    hires = (read_table(spark, root, "hires").where(F.col("hired_on").isNotNull())
+             .groupBy("application").agg(F.min("hired_on").alias("hired_on")))
+    days = F.datediff("hired_on", "applied_on")
+    return (applications.join(hires, "application").withColumn("days", F.when(days >= 0, days))
+            .groupBy("organisation", "application_source")
+            .agg(F.count("*").alias("n_hired"), F.count("days").alias("n_timed"),
+                 F.avg("days").alias("mean_days"), F.median("days").alias("median_days")))
+
+
+TIME_TO_HIRE_SQL = """WITH l AS (SELECT *, TRY_CAST(try_strptime(applied, '%m/%d/%Y') AS DATE) AS day
+  FROM feed_c WHERE application IS NOT NULL),
+m AS (SELECT application, max(export_date) AS d, min(day) AS applied_on FROM l GROUP BY application),
+a AS (SELECT l.application, any_value(m.applied_on) AS applied_on, min(organisation) AS organisation,
+  min(application_source) AS application_source FROM l JOIN m
+  ON l.application = m.application AND l.export_date = m.d GROUP BY l.application),
+h AS (SELECT application, min(hired_on) AS hired_on FROM hires GROUP BY application
+  HAVING min(hired_on) IS NOT NULL),
+t AS (SELECT a.*, CASE WHEN hired_on >= applied_on THEN hired_on - applied_on END AS days
+  FROM a JOIN h USING (application))
+SELECT organisation, application_source, count(*) AS n_hired, count(days) AS n_timed,
+  avg(days) AS mean_days, median(days) AS median_days FROM t
+GROUP BY organisation, application_source"""
+
+
 def top_requisitions_by_applications(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` requisitions with the most applications."""
     counts = applications_per_requisition(spark, root).select("req_id", "n_applications")
@@ -241,7 +283,7 @@ def exempt_duplicate_drop(spark: SparkSession, root: str) -> DataFrame:
     reqs = (keyed_lines(spark, root)
             .select(F.col("key").alias("req_id"), "grade",
                     class_code(F.col("job_class")).alias("class_code")).distinct())
-    bands = bounded_broadcast(read_table(spark, root, "hourly_bands")
+    bands = (read_table(spark, root, "hourly_bands")
                                      .where(F.col("mid").isNotNull())
                                      .select(F.col("grade").alias("_bg"),
                                              F.col("class_code").alias("_bc"),

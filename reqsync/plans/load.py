@@ -103,6 +103,12 @@ def known_review_keys(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(b).unionByName(c)
 
 
+def replace_rejects(rejects: DataFrame, table: str) -> None:
+    """Write a run's rejects in place of those that an earlier attempt of the run left."""
+    (rejects.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+     .partitionBy("feed", "run_date").parquet(table))
+
+
 def append_jobs(spark: SparkSession, root: str, run_date, jobs_table: str,
                 staging: str, rejects_table: str) -> dict[str, DataFrame]:
     """Append the day's reviewed rows of all feeds to ``jobs_table``.
@@ -117,7 +123,9 @@ def append_jobs(spark: SparkSession, root: str, run_date, jobs_table: str,
     jobs_schema = "feed string, req_key string, run_date date, job_name string"
     existing = files._read_or_none(spark, jobs_table, spark.createDataFrame([], jobs_schema).schema)
     if existing is not None:
-        known = known.unionByName(existing.select("feed", "req_key"))
+        # What this day's run added before is judged anew, so a rerun gives the same rejects.
+        known = known.unionByName(existing.where(F.col("run_date") != F.lit(run_date))
+                                  .select("feed", "req_key"))
     known = known.distinct().withColumn("_known", F.lit(True))
     flagged = rows.join(known, ["feed", "req_key"], "left")
     reason = (F.when(F.col("req_key").isNull(), F.lit("bad_key"))
@@ -135,7 +143,7 @@ def append_jobs(spark: SparkSession, root: str, run_date, jobs_table: str,
                .select("feed", "run_date", "req_id", F.lit("append").alias("stage"), "reason"))
     rejects.write.parquet(f"{staging}-rejects")
     rejects = spark.read.parquet(f"{staging}-rejects")
-    rejects.write.mode("append").partitionBy("feed", "run_date").parquet(rejects_table)
+    replace_rejects(rejects, rejects_table)
     appended = files.append_new(spark, kept, jobs_table, ["feed", "req_key"], staging)
     return {"appended": appended, "rejects": rejects}
 
@@ -238,8 +246,12 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
     key_type = "string" if feed == "C" else "bigint"
     loaded_before = files._read_or_none(
         spark, jobs_table, spark.createDataFrame([], f"req_id {key_type}").schema)
+    own_keys = files.partition_path(f"{out_dir}/loaded_keys", feed=feed, run_date=run_date)
     if loaded_before is not None:
-        known = known.unionByName(loaded_before.select(F.col("req_id").alias("key")))
+        # What this run added before is judged anew, so a rerun gives the same rejects.
+        own = files._read_or_none(spark, own_keys, loaded_before.schema)
+        before = loaded_before if own is None else loaded_before.join(own, "req_id", "left_anti")
+        known = known.unionByName(before.select(F.col("req_id").alias("key")))
     rows, chosen, repeats = judge_rows(rows, known, feed, cfg)
 
     users = read_table(spark, root, "users")
@@ -267,7 +279,11 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
     rejects.write.parquet(run_rejects)
     rejects = spark.read.parquet(run_rejects)
     n_failed = rejects.count()
-    rejects.write.mode("append").partitionBy("feed", "run_date").parquet(f"{out_dir}/rejects")
+    replace_rejects(rejects, f"{out_dir}/rejects")
+    run_keys = f"{out_dir}/keys-run-{uuid.uuid4().hex}"
+    payload.select("req_id").write.parquet(run_keys)
+    spark.read.schema(payload.select("req_id").schema).parquet(run_keys).write.mode(
+        "overwrite").parquet(own_keys)
     appended = files.append_new(spark, payload, jobs_table, ["req_id"],
                                 f"{out_dir}/staging-{feed}-{uuid.uuid4().hex}")
     return {"loaded": appended, "n_loaded": appended.count(), "n_failed": n_failed}

@@ -55,13 +55,13 @@ def read_report(spark: SparkSession, paths, columns: list[str], header_cell: str
 
     Each file is parsed without a header. The header row is found by its first
     cell; rows read before it in the file's first block (the preamble) and the
-    header itself are dropped. Rows carry ``source_path``. The preamble sits in
-    the block that starts the file, where rows are read in file order, so the
-    per-task row number orders them; later blocks are kept whole.
+    header itself are dropped. Rows carry ``source_path``. Cells can hold line
+    breaks, so each file is read by one task, in file order. A row with a filled
+    cell beyond ``columns`` raises an error.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_beyond"]])
     raw = (spark.read.schema(schema).option("header", False).option("encoding", encoding)
-           .option("escape", '"').option("mode", "PERMISSIVE")
+           .option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(paths)
            .select("*", F.col("_metadata.file_path").alias("source_path"),
@@ -74,7 +74,9 @@ def read_report(spark: SparkSession, paths, columns: list[str], header_cell: str
     marked = raw.join(F.broadcast(headers), "source_path", "left")
     keep = (F.col("_block") > 0) | (F.col("_header_row").isNull()) | (
         F.col("_row") > F.col("_header_row"))
-    return marked.where(keep).select(*columns, "source_path")
+    fits = F.when(F.col("_beyond").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(
+        F.col("source_path"), F.lit(f": a row is wider than {len(columns)} columns"))).cast("boolean"))
+    return marked.where(keep).where(fits).select(*columns, "source_path")
 
 
 def read_any(spark: SparkSession, paths: list[str], columns: list[str], header_cell: str,

@@ -66,6 +66,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "pay_bands": _schema(("grade", S), ("min", DB), ("max", DB), ("mid", DB), ("band_order", L)),
     "hourly_bands": _schema(("grade", S), ("class_code", S), ("min", S), ("mid", S),
                             ("max", S), ("flsa", S), ("band_order", L)),
+    "hires": _schema(("hire_id", L), ("application", S), ("offer_accepted_on", D), ("hired_on", D)),
 }
 
 

@@ -17,8 +17,11 @@ def test_rerun_appends_nothing(spark, scratch, feed):
     first = load.load_batch(spark, root, feed, day, scratch)
     loaded = [r.req_id for r in first["loaded"].select("req_id").collect()]
     assert first["n_loaded"] == len(loaded) == len(set(loaded)) > 0
+    table = spark.read.schema("feed string, run_date date, req_id string, reason string")
+    rejects = table.parquet(f"{scratch}/rejects").collect()
     second = load.load_batch(spark, root, feed, day, scratch)
     assert second["n_loaded"] == 0
+    assert sorted(table.parquet(f"{scratch}/rejects").collect(), key=str) == sorted(rejects, key=str)
     jobs = spark.read.parquet(f"{scratch}/jobs_{feed}")
     assert jobs.count() == jobs.select("req_id").distinct().count() == len(loaded)
 

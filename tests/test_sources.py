@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import os
 
+import pytest
+
 from conftest import data_root
 from reqsync.sources import files, workbooks
 from reqsync.sources.tables import FEED_B_COLUMNS, FEED_A_COLUMNS, read_table
@@ -71,3 +73,23 @@ def test_discover_takes_the_newest_file_per_role(spark, scratch):
     assert got["feed"].path.endswith("Open_Requisitions_2.xlsx")
     assert got["feed"].n_candidates == 2
     assert got["registry"].path.endswith("Jobs_export.csv")
+
+
+def test_wide_rows_raise_instead_of_losing_cells(spark, scratch):
+    path = f"{scratch}/report.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('Report\nId,Note\n1,"two\nlines"\n2,b,lost\n')
+    with pytest.raises(Exception, match="wider than 2 columns"):
+        files.read_report(spark, path, ["id", "note"], "Id").collect()
+    wide = files.read_report(spark, path, ["id", "note", "more"], "Id").select("id", "note", "more")
+    assert [tuple(r) for r in wide.collect()] == [("1", "two\nlines", None), ("2", "b", "lost")]
+
+
+def test_staging_a_day_keeps_the_quarantine_of_others(spark, scratch):
+    from reqsync.plans.exports import stage_exports
+    for day in ("2026-01-05", "2026-01-06", "2026-01-06"):
+        lines = spark.sql(f"SELECT 'A' AS feed, 'f' AS source_file, date'{day}' AS export_date, "
+                          "explode(array('7', 'TBD')) AS raw_key")
+        paths = stage_exports(lines, scratch)
+    kept = spark.read.parquet(paths["quarantine"]).select("raw_key", "reason").collect()
+    assert [tuple(r) for r in kept] == [("TBD", "bad_key")] * 2
