@@ -247,9 +247,9 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
     loaded_before = files._read_or_none(
         spark, jobs_table, spark.createDataFrame([], f"req_id {key_type}").schema)
     own_keys = files.partition_path(f"{out_dir}/loaded_keys", feed=feed, run_date=run_date)
+    own = files._read_or_none(spark, own_keys, spark.createDataFrame([], f"req_id {key_type}").schema)
     if loaded_before is not None:
         # What this run added before is judged anew, so a rerun gives the same rejects.
-        own = files._read_or_none(spark, own_keys, loaded_before.schema)
         before = loaded_before if own is None else loaded_before.join(own, "req_id", "left_anti")
         known = known.unionByName(before.select(F.col("req_id").alias("key")))
     rows, chosen, repeats = judge_rows(rows, known, feed, cfg)
@@ -280,10 +280,8 @@ def load_batch(spark: SparkSession, root: str, feed: str, run_date, out_dir: str
     rejects = spark.read.parquet(run_rejects)
     n_failed = rejects.count()
     replace_rejects(rejects, f"{out_dir}/rejects")
-    run_keys = f"{out_dir}/keys-run-{uuid.uuid4().hex}"
-    payload.select("req_id").write.parquet(run_keys)
-    spark.read.schema(payload.select("req_id").schema).parquet(run_keys).write.mode(
-        "overwrite").parquet(own_keys)
+    if own is None:
+        payload.select("req_id").write.parquet(own_keys)
     appended = files.append_new(spark, payload, jobs_table, ["req_id"],
                                 f"{out_dir}/staging-{feed}-{uuid.uuid4().hex}")
     return {"loaded": appended, "n_loaded": appended.count(), "n_failed": n_failed}
