@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Distinct chunks a task remembers before it begins anew.
-MAX_CHUNKS = 400_000
+MAX_CHUNKS = 1_000_000
 # Texts are handled in groups of about this many bytes; a longer text is a group of its own.
 GROUP_BYTES = 2_000_000
 
@@ -91,6 +91,16 @@ class ChunkTable:
             self.numbers.new = []
         return found
 
+    def ids_of(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts given as chunks, one after another, and how many each text has."""
+        found = self.look_up([c for chunks in texts for c in chunks])
+        lengths = self.lengths[found]
+        sums = np.concatenate([[0], np.cumsum(lengths)])
+        ends = np.cumsum([len(chunks) for chunks in texts], dtype=np.int64)
+        ids = self.ids[expand(self.starts[found], lengths)]
+        self.trim()
+        return ids, np.diff(sums[ends], prepend=0)
+
     def trim(self) -> None:
         """Forget all chunks once there are too many."""
         if self.used > MAX_CHUNKS:
@@ -128,17 +138,14 @@ class SpacedEncoder:
 
     def ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts, one after another, and each text's offset among them."""
-        flat, ends = [], []
-        for text in texts:
-            parts = split_at_spaces(text)
-            for table, chunks in ((self.first, parts[:1]), (self.later, parts[1:])):
-                found = table.look_up(chunks)
-                flat.append(table.ids[expand(table.starts[found], table.lengths[found])])
-            ends.append(len(flat[-1]) + len(flat[-2]))
-        self.first.trim()
-        self.later.trim()
-        return (np.concatenate(flat) if flat else np.zeros(0, np.uint32),
-                np.concatenate([[0], np.cumsum(ends)]).astype(np.int64))
+        parts = [split_at_spaces(t) for t in texts]
+        first, first_sizes = self.first.ids_of([p[:1] for p in parts])
+        later, later_sizes = self.later.ids_of([p[1:] for p in parts])
+        offsets = np.concatenate([[0], np.cumsum(first_sizes + later_sizes)]).astype(np.int64)
+        ids = np.empty(offsets[-1], np.uint32)
+        ids[expand(offsets[:-1], first_sizes)] = first
+        ids[expand(offsets[:-1] + first_sizes, later_sizes)] = later
+        return ids, offsets
 
 
 def file_digest(path: str) -> str:
