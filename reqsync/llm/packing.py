@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reqsync.llm.chunk_table import ChunkTable, expand, library_encoder, string_groups
+from reqsync.llm.chunk_table import ChunkTable, library_encoder, string_groups
 from reqsync.llm.storage import read_corpus, saved
 
 SEQUENCE_TOKENS = 4096
@@ -92,11 +92,10 @@ def _pieces(definition: str, tokens: int, with_ids: bool):
             for row, texts in string_groups(batch.column("text")):
                 rows: dict[str, list] = {k: [] for k in (
                     "doc_id", "piece", "start", "length", "ids_crc32", *(["ids"] * with_ids))}
-                for k, text in enumerate(texts):
-                    # White space only separates for this kind of tokenizer, so no space is kept.
-                    found = table.look_up(text.split(" "))
-                    flat = np.append(table.ids[expand(table.starts[found], table.lengths[found])],
-                                     np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                # White space only separates for this kind of tokenizer, so no space is kept.
+                found, sizes = table.ids_of([text.split(" ") for text in texts])
+                for k, own in enumerate(np.split(found, np.cumsum(sizes)[:-1])):
+                    flat = np.append(own, np.uint32(END_OF_DOCUMENT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(flat), tokens)):
                         part = flat[start:start + tokens]
                         rows["doc_id"].append(ids[row + k])
@@ -106,7 +105,6 @@ def _pieces(definition: str, tokens: int, with_ids: bool):
                         rows["ids_crc32"].append(zlib.crc32(part.tobytes()))
                         if with_ids:
                             rows["ids"].append(part.astype(np.int32))
-                table.trim()
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(),
                          *([pa.list_(pa.int32())] * with_ids)]
                 yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(list(zip(rows, kinds))))
