@@ -115,10 +115,14 @@ def _day_lines(df: DataFrame, run_date) -> DataFrame:
 
 def _feed_b_new_open(spark: SparkSession, root: str, run_date, cfg: FeedBConfig) -> DataFrame:
     """The day's open lines created within the look-back that the registry lacks."""
-    lines = _day_lines(feed_b(spark, root), run_date).where(
-        F.col("key").isNotNull() & is_open_phase(F.col("phase"), F.col("state")))
+    return _new_open(spark, root, _day_lines(feed_b(spark, root), run_date), cfg)
+
+
+def _new_open(spark: SparkSession, root: str, lines: DataFrame, cfg: FeedBConfig) -> DataFrame:
+    """Open lines created within the look-back of their export day that the registry lacks."""
+    lines = lines.where(F.col("key").isNotNull() & is_open_phase(F.col("phase"), F.col("state")))
     new = new_records(lines, known_whole(spark, root, "B"), "key")
-    return filter_recent(new, "created_at", run_date, cfg.lookback_days)
+    return filter_recent(new, "created_at", F.col("export_date"), cfg.lookback_days)
 
 
 def _feed_b_mapped(lines: DataFrame, cfg: FeedBConfig, pay_grade: Column) -> DataFrame:
@@ -128,7 +132,7 @@ def _feed_b_mapped(lines: DataFrame, cfg: FeedBConfig, pay_grade: Column) -> Dat
     manager = F.concat(F.col("manager_first"), F.lit(" "), F.col("manager_last"))
     carried = [c for c in ("recruiter", "_name", "title", "per_diem", "schedule", "req_type",
                            "weekly_hours", "position_number", "department_name", "created_at",
-                           "salary_grade", "business_unit") if c in lines.columns]
+                           "salary_grade", "business_unit", "export_date") if c in lines.columns]
     return lines.select(
         *carried,
         F.col("key").alias("req_number"),
@@ -160,11 +164,18 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
     """
     if run_date is None:
         run_date = latest_export_date(spark, root, "feed_b")
-    day = _day_lines(read_table(spark, root, "feed_b"), run_date)
+    lines = _day_lines(feed_b(spark, root), run_date)
+    return feed_b_runs(spark, root, lines, cfg).select(*BATCH_B_COLUMNS)
+
+
+def feed_b_runs(spark: SparkSession, root: str, lines: DataFrame,
+                cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+    """The feed B batches of every export day in ``lines``, with ``run_date``."""
     users = read_table(spark, root, "users")
+    day = lines.select("recruiter").distinct()
     admitted = (resolve.admit_recruiters(day, users, cfg.admit_overrides)
-        .where("admitted").select("recruiter"))
-    lines = _feed_b_new_open(spark, root, run_date, cfg).join(admitted, "recruiter", "left_semi")
+                .where("admitted").select("recruiter"))
+    lines = _new_open(spark, root, lines, cfg).join(admitted, "recruiter", "left_semi")
     mapped = _feed_b_mapped(lines, cfg, grade_key(F.col("grade_code"), F.col("business_unit")))
     mapped = mapped.select(
         "*", employment_type(F.col("title"), F.col("per_diem"), F.col("schedule")).alias("fte"),
@@ -181,20 +192,22 @@ def openings_feed_b(spark: SparkSession, root: str, run_date=None,
         .alias("owner"),
         F.when(blank, F.lit(" ")).otherwise(F.col("_coach")).alias("coach"),
         F.col("budgeted_start_raw").alias("budgeted_start"))
-    return out.select(*BATCH_B_COLUMNS).distinct()
+    return out.select(F.col("export_date").alias("run_date"), *BATCH_B_COLUMNS).distinct()
 
 
-def feed_b_line_fates(spark: SparkSession, root: str,
-                      cfg: FeedBConfig = FeedBConfig()) -> DataFrame:
+def feed_b_line_fates(spark: SparkSession, root: str, cfg: FeedBConfig = FeedBConfig(),
+                      counted: bool = False) -> DataFrame:
     """Every feed B line of every export day with the first rule that drops it, or
     null ``stage`` and ``reason`` when it passes them all.
 
     The rules run in the daily order: a readable key, an open phase and state,
     not yet in the registry, created within the look-back of its own export
     day, and a recruiter of the service team. Admission is decided once per
-    distinct recruiter value and broadcast after its size is checked.
+    distinct recruiter value. ``counted`` leaves out files that a later one replaced.
     """
     lines = feed_b(spark, root)
+    if counted:
+        lines = counted_lines(lines)
     users = read_table(spark, root, "users")
     admitted = (resolve.admit_recruiters(lines, users, cfg.admit_overrides)
         .select(F.col("recruiter").alias("_r"), F.col("admitted").alias("_admitted")))

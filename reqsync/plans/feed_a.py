@@ -195,14 +195,17 @@ def latest_export_date(spark: SparkSession, root: str, table: str = "feed_a"):
     return read_table(spark, root, table).agg(F.max("export_date")).first()[0]
 
 
-def feed_a_batch_parts(spark: SparkSession, root: str, run_date=None,
-                       cfg: FeedAConfig = FeedAConfig()) -> dict[str, DataFrame]:
-    """The day's batch, its rejects and the salary warnings, as lazy plans."""
-    if run_date is None:
-        run_date = latest_export_date(spark, root)
-    lines = feed_a(spark, root).where(
-        (F.col("export_date") == F.lit(run_date)) & (F.col("status") == OPEN_STATUS))
-    new = mapped_lines(new_records(lines, known_a(spark, root), "key"))
+def feed_a_runs(lines: DataFrame, known: DataFrame,
+                cfg: FeedAConfig = FeedAConfig()) -> dict[str, DataFrame]:
+    """The feed A run over every export day in ``lines``, each day on its own.
+
+    ``lines`` are keyed lines of the files that count, ``known`` the registry's
+    keys. Returns the batch rows with ``run_date``, the rejects and the salary
+    warnings, as lazy plans.
+    """
+    lines = (lines.where(F.col("status") == OPEN_STATUS)
+             .withColumn("run_date", F.col("export_date")))
+    new = mapped_lines(new_records(lines, known, "key"))
     mapped = new.where(F.col("reject_reason").isNull())
     lo, hi = cfg.salary_range
     warnings = mapped.where(out_of_range(F.col("salary_high"), lo, hi))
@@ -210,7 +213,7 @@ def feed_a_batch_parts(spark: SparkSession, root: str, run_date=None,
     if cfg.excluded_ids:
         kept = kept.where(~F.col("key").isin(list(cfg.excluded_ids)))
     batch = kept.select(
-        F.lit(cfg.company).cast("string").alias("company"),
+        "run_date", F.lit(cfg.company).cast("string").alias("company"),
         F.col("region").alias("department_number"),
         F.col("key").alias("req_id"), "job_name",
         F.col("recruiter").alias("owner"), F.col("manager_comment").alias("contact"),
@@ -222,14 +225,23 @@ def feed_a_batch_parts(spark: SparkSession, root: str, run_date=None,
     keyless = lines.where(F.col("key").isNull()).withColumn("reject_reason", F.lit("bad_key"))
     rejects = (new.where(F.col("reject_reason").isNotNull())
                .unionByName(keyless, allowMissingColumns=True)
-               .select(F.lit("A").alias("feed"), F.col("export_date").alias("run_date"),
-                       "req_id",
+               .select(F.lit("A").alias("feed"), "run_date", "req_id",
                        F.when(F.col("key").isNull(), F.lit("diff"))
                        .otherwise(F.lit("map")).alias("stage"),
                        F.col("reject_reason").alias("reason")))
     return {"batch": batch, "rejects": rejects, "warnings": warnings}
 
 
+def feed_a_batch_parts(spark: SparkSession, root: str, run_date=None,
+                       cfg: FeedAConfig = FeedAConfig()) -> dict[str, DataFrame]:
+    """The day's batch, its rejects and the salary warnings, as lazy plans."""
+    if run_date is None:
+        run_date = latest_export_date(spark, root)
+    lines = feed_a(spark, root).where(F.col("export_date") == F.lit(run_date))
+    parts = feed_a_runs(lines, known_a(spark, root), cfg)
+    return parts | {"batch": parts["batch"].drop("run_date")}
+
+
 def openings_feed_a(spark: SparkSession, root: str, run_date=None,
                     cfg: FeedAConfig = FeedAConfig()) -> DataFrame:
     """The 16-column review batch of one export day (default: the latest)."""

@@ -250,13 +250,6 @@ def feed_c_hourly_bands(spark: SparkSession, root: str) -> DataFrame:
         "req_id", "grade", "class_code", "band_order", "flsa", "salary_high")
 
 
-def unbanded_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Requisitions whose grade has no usable hourly band."""
-    return (banded_requisitions(spark, root).where(~F.col("has_band"))
-            .select(F.lit("C").alias("feed"), "req_id", F.lit("band").alias("stage"),
-                    F.lit("no_band").alias("reason")))
-
-
 FEED_C_HOURLY_BANDS_SQL = f"""WITH {FEED_C_CTES},
 r AS (SELECT DISTINCT key AS req_id, grade, split_part(job_class, ' - ', 1) AS class_code
   FROM fc WHERE key IS NOT NULL),
@@ -340,13 +333,6 @@ def shadowed_ids(spark: SparkSession, root: str) -> DataFrame:
         "export_date", "req_id", "shadowed_by", "n_containing")
 
 
-def shadowed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Shadowed ids as rejects of the feed C run."""
-    return shadowed_ids(spark, root).select(
-        F.lit("C").alias("feed"), F.col("export_date").alias("run_date"), "req_id",
-        F.lit("diff").alias("stage"), F.lit("shadowed_id").alias("reason"))
-
-
 SHADOWED_IDS_SQL = f"""WITH {FEED_C_CTES},
 o AS (SELECT DISTINCT export_date, key FROM fc WHERE key IS NOT NULL
   AND contains(title, 'Open'))

@@ -66,6 +66,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "pay_bands": _schema(("grade", S), ("min", DB), ("max", DB), ("mid", DB), ("band_order", L)),
     "hourly_bands": _schema(("grade", S), ("class_code", S), ("min", S), ("mid", S),
                             ("max", S), ("flsa", S), ("band_order", L)),
+    "client_settings": _schema(("feed", S), ("company", S), ("account_manager", S),
+                               ("agreement", S), ("regional_area", S), ("state", S),
+                               ("record_type", S), ("coach", S), ("row_cap", L),
+                               ("lookback_days", L)),
+    "team_roster": _schema(("export_name", S), ("feed", S), ("registry_name", S)),
     "hires": _schema(("hire_id", L), ("application", S), ("offer_accepted_on", D), ("hired_on", D)),
 }
 
