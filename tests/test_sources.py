@@ -10,6 +10,7 @@ import pytest
 from conftest import data_root
 from reqsync.sources import files, workbooks
 from reqsync.sources.tables import FEED_B_COLUMNS, FEED_A_COLUMNS, read_table
+from workbook_file import write_workbook
 
 
 def _text_rows(df, cols):
@@ -22,7 +23,7 @@ def test_workbook_round_trip(spark, scratch):
     half = len(rows) // 2
     for i, part in enumerate((rows[:half], rows[half:])):
         with open(os.path.join(scratch, f"export_{i}.xlsx"), "wb") as fh:
-            fh.write(workbooks.write_workbook([cols, *part]))
+            fh.write(write_workbook([cols, *part]))
     got = workbooks.read_workbooks(spark, f"{scratch}/*.xlsx", cols, skip_rows=1)
     back = got.orderBy("path", "row_number").select(*cols).collect()
     assert [list(r) for r in back] == rows
@@ -54,7 +55,7 @@ def test_read_any_mixes_workbooks_and_reports(spark, scratch):
     rows = _text_rows(read_table(spark, f"{data_root()}/sf0.001", "feed_a"), cols)[:50]
     book = os.path.join(scratch, "a.xlsx")
     with open(book, "wb") as fh:
-        fh.write(workbooks.write_workbook([cols, *rows[:20]]))
+        fh.write(write_workbook([cols, *rows[:20]]))
     report = os.path.join(scratch, "a.csv")
     _write_report(report, cols, rows[20:], ["Preamble line"])
     got = files.read_any(spark, [book, report], cols, header_cell=cols[0])
