@@ -61,22 +61,22 @@ def append_rows(*dfs: DataFrame) -> DataFrame:
 def shadowed_keys(ids: DataFrame, key: str, group: list[str] | None = None) -> DataFrame:
     """Ids that another distinct id of the same group contains as a proper substring.
 
-    Instead of a nested-loop ``contains`` join, every distinct id emits its proper
-    substrings (n(n+1)/2 for short ids), which are then equi-joined with the
-    distinct ids. Returns
+    Instead of a nested-loop ``contains`` join, every distinct id emits its
+    substrings of those shorter lengths that ids of its group have, which are then
+    equi-joined with the distinct ids. Returns
     ``group + [key, shadowed_by, n_containing]`` with ``shadowed_by`` the least
-    containing id by code point.
+    containing id by code point. Without ``group`` all ids are one group.
     """
-    group = group or []
+    if not group:
+        return shadowed_keys(ids.withColumn("_all", F.lit(1)), key, ["_all"]).drop("_all")
     distinct_ids = ids.select(*group, key).where(F.length(key) > 0).distinct()
-    subs = (distinct_ids
-            .select(*group, F.col(key).alias("_container"),
-                    F.explode(F.expr(
-                        f"transform(sequence(1, length({key})), s -> "
-                        f"transform(sequence(1, length({key}) - s + 1), l -> "
-                        f"substr({key}, s, l)))")).alias("_part"))
-            .select(*group, "_container", F.explode("_part").alias(key))
-            .where((F.length(key) > 0) & (F.col(key) != F.col("_container")))
+    lengths = distinct_ids.groupBy(*group).agg(F.collect_set(F.length(key)).alias("_lengths"))
+    subs = (distinct_ids.join(lengths, group)
+            .select(*group, F.col(key).alias("_container"), F.explode("_lengths").alias("_n"))
+            .where(F.col("_n") < F.length("_container"))
+            .select(*group, "_container", F.explode(F.expr(
+                "transform(sequence(1, length(_container) - _n + 1), "
+                "s -> substr(_container, s, _n))")).alias(key))
             .distinct())
     hits = subs.join(distinct_ids, [*group, key], "left_semi")
     return (hits.groupBy(*group, key)
