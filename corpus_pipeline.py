@@ -44,7 +44,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in training sequences."""
+    """Place the documents' tokens in training sequences, which ``sequences`` puts together."""
     return pack_documents(docs)
 
 

@@ -152,13 +152,18 @@ def sequences(packed: DataFrame) -> DataFrame:
             .select("sequence_id", F.flatten(F.col("parts")["ids"]).alias("ids")))
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pieces of all ``docs`` with their places in sequences of ``SEQUENCE_TOKENS`` tokens."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None,
+                   with_ids: bool = True) -> DataFrame:
+    """Pieces of all ``docs`` with their places in sequences of ``SEQUENCE_TOKENS`` tokens.
+
+    The pieces carry their token ``ids``, from which ``sequences`` builds the
+    training sequences, unless only the places are asked for.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"))
+    pieces = token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"), with_ids=with_ids)
     return pack(saved(pieces, "token-pieces"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    return pack_documents(read_corpus(spark, root, "documents"))
+    return pack_documents(read_corpus(spark, root, "documents"), with_ids=False)

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from reqsync.llm import (byte_bpe, chat_format, components, embedding_join, ngram_join, packing,
                          page_text, personal_data, quality_classifier, quality_rules, token_counts)
 
@@ -257,6 +258,16 @@ def test_packing_keeps_every_token_within_all_capacities(odd_docs):
     assert packing.sequences(packed).select(F.sum(F.size("ids"))).first()[0] == rows["length"].sum()
 
 
+def test_last_stage_yields_whole_training_sequences(spark, odd_docs):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = corpus_pipeline.STAGES[-1][1](spark, odd_docs, "")
+    found = [i for row in packing.sequences(packed).collect() for i in row.ids]
+    texts = [r.text or "" for r in odd_docs.collect()]
+    want = [i for t in texts for i in library.encode(t, add_special_tokens=False).ids]
+    assert sorted(found) == sorted(want + [packing.END_OF_DOCUMENT] * len(texts))
+
+
 def test_best_fit_fills_sequences():
     sequence, _ = packing.best_fit(np.array([6, 5, 5, 4, 3, 7]), packing.Capacity(10, 10, 100))
     assert len(set(sequence)) == 3
