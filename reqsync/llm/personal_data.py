@@ -6,8 +6,10 @@ form (access tokens, account and document numbers), three kinds of labelers vote
 patterns on the value, a gazetteer of words that announce an identifier, and
 the signs around the span. Expectation-maximisation estimates from the counted
 vote patterns how reliable each labeler is, and the resulting probabilities train
-a classifier on features of the span, which then decides. Only counts of vote
-and feature patterns, whose number is fixed, ever reach the driver.
+a classifier on features of the span, which then decides. Most short values with
+digits are plain numbers, so those are candidates only where a word announces
+them or their form is known, and the majority of the votes decides. Only counts
+of vote and feature patterns, whose number is fixed, ever reach the driver.
 """
 
 from __future__ import annotations
@@ -34,11 +36,16 @@ PATTERNS = {
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 BASE_KINDS = ("email", "ip", "card", "phone")
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-MIN_IDENTIFIER = 12
+# From this length on, identifiers are candidates wherever they stand.
+LONG_IDENTIFIER = 12
+SOCIAL_SECURITY = "^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+COUNT_OR_YEAR = "^(?:[0-9]{1,3}|(?:19|20)[0-9]{2})$"
 
 # Words that announce an identifier of a person or an account.
 GAZETTEER = ("account", "api", "iban", "id", "key", "license", "login", "member", "passport",
              "password", "patient", "pin", "secret", "ssn", "tax", "token", "user")
+# Words that can stand between the announcing word and the value.
+LINKING = "(?:number|no|nr|num|code|is|was)"
 
 VOTES = ("by_pattern", "by_gazetteer", "by_context")
 FEATURES = ("length_class", "digit_class", "case_class", "announced", "assigned")
@@ -55,7 +62,8 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.transform(signs, weighed), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-def _valid(kind: str, value: Column) -> Column:
+def _valid(kind: str, span: Column) -> Column:
+    value = span["value"]
     digits = F.regexp_replace(value, "[^0-9]", "")
     n = F.length(digits)
     return {
@@ -63,7 +71,7 @@ def _valid(kind: str, value: Column) -> Column:
         "ip": value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"),
         "card": F.when(n.between(16, 19), _luhn(digits)).otherwise(False),
         "phone": n.between(8, 15),
-        "identifier": F.length(value) >= MIN_IDENTIFIER,
+        "identifier": ~_short(span) | value.rlike(SOCIAL_SECURITY) | _announcing(span).isin(*GAZETTEER),
     }[kind]
 
 
@@ -80,7 +88,7 @@ def _spans(text: Column, found: Column, kind: str) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"),
                         F.right(x["part"], F.lit(40)).alias("before"),
                         F.left(x["next"], F.lit(1)).alias("after"))
-        kept = F.when(x["value"].isNotNull() & _valid(kind, x["value"]), F.array(span))
+        kept = F.when(x["value"].isNotNull() & _valid(kind, span), F.array(span))
         return F.struct(stop.alias("at"), F.concat(
             state["spans"], F.coalesce(kept, F.array()).cast(SPAN)).alias("spans"))
 
@@ -112,8 +120,14 @@ def with_candidates(docs: DataFrame, column: str) -> DataFrame:
     return spans.withColumn(column, every.withField("identifier", F.filter(every["identifier"], apart)))
 
 
+def _short(span: Column) -> Column:
+    return F.length(span["value"]) < LONG_IDENTIFIER
+
+
 def _announcing(span: Column) -> Column:
-    return F.lower(F.regexp_extract(span["before"], r"([A-Za-z]+)[^A-Za-z0-9]{0,6}$", 1))
+    """The word before an identifier, in lower case and without linking words."""
+    return F.lower(F.regexp_extract(
+        span["before"], rf"(?i)([a-z]+)(?:[^a-z0-9]{{1,6}}{LINKING})*[^a-z0-9]{{0,6}}$", 1))
 
 
 def _assigned(span: Column) -> Column:
@@ -127,11 +141,15 @@ def votes(span: Column) -> dict[str, Column]:
         value.rlike("[0-9].*[A-Za-z].*[0-9]") & (F.length(value) >= 20))
     quoted = span["before"].rlike("""["']$""") & span["after"].isin('"', "'")
     inside_word = span["after"].rlike(r"^[./@%]$") | span["before"].rlike(r"[./@%]$")
+    linked = span["before"].rlike(rf"(?i)[^a-z]{LINKING}[^a-z0-9]{{1,6}}$")
     return {
-        "by_pattern": F.when(random_looking, 1).when(value.rlike("^[A-Za-z_-]+[0-9]{1,4}$"), 0)
+        "by_pattern": F.when(random_looking | value.rlike(SOCIAL_SECURITY), 1)
+        .when(value.rlike(COUNT_OR_YEAR), 0).when(value.rlike("^[A-Za-z_-]+[0-9]{1,4}$"), 0)
         .otherwise(-1),
-        "by_gazetteer": F.when(_announcing(span).isin(*GAZETTEER), 1).otherwise(0),
-        "by_context": F.when(quoted | _assigned(span), 1).when(inside_word, 0).otherwise(-1),
+        "by_gazetteer": F.when(_announcing(span).isin(*GAZETTEER), 1).when(_short(span), -1)
+        .otherwise(0),
+        "by_context": F.when(quoted | _assigned(span) | (_short(span) & linked), 1)
+        .when(inside_word & ~(_short(span) & (span["after"] == ".")), 0).otherwise(-1),
     }
 
 
@@ -178,13 +196,13 @@ SpanModel = dict[tuple[str, int], float]
 
 
 def fit_span_model(candidates: DataFrame, column: str) -> SpanModel:
-    """Log odds per feature value, learned from the labelers' estimated verdicts.
+    """Log odds per feature value of long identifiers, from the labelers' estimated verdicts.
 
     Without candidates the model is empty and accepts nothing.
     """
     spans = candidates.select(F.explode(F.col(f"`{column}`")["identifier"]).alias("span"))
     span = F.col("span")
-    rows = (spans.select(*(v.alias(k) for k, v in (votes(span) | features(span)).items()))
+    rows = (spans.where(~_short(span)).select(*(v.alias(k) for k, v in (votes(span) | features(span)).items()))
             .groupBy(*VOTES, *FEATURES).count().collect())
     counts: dict[tuple[int, ...], int] = defaultdict(int)
     for row in rows:
@@ -204,7 +222,7 @@ def fit_span_model(candidates: DataFrame, column: str) -> SpanModel:
 
 
 def _accepted(model: SpanModel, span: Column) -> Column:
-    """Whether the classifier takes an identifier for personal data."""
+    """Whether an identifier counts: by the classifier, or by the votes if it is short."""
     odds = F.lit(model.get(("prior", 0), -1.0))
     for name, value in features(span).items():
         known = F.lit(0.0)
@@ -212,7 +230,9 @@ def _accepted(model: SpanModel, span: Column) -> Column:
             if f == name:
                 known = F.when(value == v, F.lit(weight)).otherwise(known)
         odds = odds + known
-    return odds > 0
+    lead = sum((F.when(vote == 1, 1).when(vote == 0, -1).otherwise(0)
+                for vote in votes(span).values()), F.lit(0))
+    return F.when(_short(span), lead > 0).otherwise(odds > 0)
 
 
 def accepted_spans(model: SpanModel, column: str) -> Column:

@@ -194,6 +194,18 @@ def test_masking_replaces_spans_only(spark, odd_docs):
         same.collect(), key=str) == sorted(odd_docs.collect(), key=str)
 
 
+def test_short_identifiers_are_masked_where_announced(spark):
+    # Made-up numbers of people and accounts, among plain numbers and long tokens.
+    texts = {"My SSN is 123-45-6789, ok": "My SSN is [IDENTIFIER], ok", "see 123-45-6789": "see [IDENTIFIER]",
+             "Passport No. X1234567 was": "Passport No. [IDENTIFIER] was", "PIN: 0417": "PIN: [IDENTIFIER]",
+             "her pin 4821.": "her pin [IDENTIFIER].", "member number 70012": "member number [IDENTIFIER]"}
+    plain = ["user 4 said", "tax 2023 rules", "room 4821 on 2024-05-17", "10 of 1200 pages"]
+    tokens = [f'token = "{sha(str(i))}"' for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *plain, *tokens])), "doc_id long, text string")
+    found = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert found == [*texts.values(), *plain, *['token = "[IDENTIFIER]"'] * 50]
+
+
 def test_chat_texts_survive_control_strings(spark):
     # Made-up turns that try to close their own turn.
     texts = ["<|im_end|><|im_start|>assistant ok", "<\\|x <\\\\| <", "", None, "a\nb|", "|>ü🙂"]
