@@ -1,7 +1,7 @@
 """Main text of web pages, without the template that a site puts around it.
 
 Every element outside an article is hashed with all it contains, and Spark
-counts on how many pages of a host each hash occurs. Elements that recur on
+counts on how many different pages of a host each hash occurs. Elements that recur on
 many pages of their host belong to its template and are deleted. On pages that
 mark their article, the form of an element is hashed (its tag, classes and the
 forms inside), so menus with changing entries count as one; elsewhere the texts
@@ -54,7 +54,8 @@ class Element:
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.names = tag, parent, ""
         self.inside_article = tag in ARTICLE or (parent is not None and parent.inside_article)
-        self.deleted = tag in NOT_CONTENT or (tag == "header" and not self.inside_article)
+        self.deleted = (tag in NOT_CONTENT or (tag == "header" and not self.inside_article)
+                        or (parent is not None and parent.deleted))
         if attributes and not attributes.isspace():
             for name, *values in NAMED.findall(attributes):
                 value = "".join(values).lower()
@@ -183,15 +184,25 @@ def main_text(page: str, template: frozenset[int] | None = None) -> str:
     return "\n".join(kept)
 
 
+def content_digest(blocks: list[tuple[Element, str]]) -> int:
+    """The same number for pages that differ at most in elements that markup deletes."""
+    kept = "\n".join(text for element, text in blocks if not element.deleted)
+    return xxhash.xxh3_64_intdigest(kept) - (1 << 63)
+
+
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Host, element hash and content digest; a row without a hash stands for the page itself."""
     for batch in batches:
-        hosts, hashes = [], []
+        hosts, hashes, contents = [], [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            found = subtree_hashes(parse(page.as_py() or ""))
+            blocks = parse(page.as_py() or "")
+            found = [None, *subtree_hashes(blocks)]
             hosts += [host] * len(found)
             hashes += found
-        yield pa.RecordBatch.from_pydict({"host": hosts, "hash": hashes}, schema=pa.schema(
-            [("host", pa.string()), ("hash", pa.int64())]))
+            contents += [content_digest(blocks)] * len(found)
+        yield pa.RecordBatch.from_pydict(
+            {"host": hosts, "hash": hashes, "content": contents}, schema=pa.schema(
+                [("host", pa.string()), ("hash", pa.int64()), ("content", pa.int64())]))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,13 +222,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def site_templates(pages: DataFrame) -> DataFrame:
     """``host`` and its ``template``: hashes of the elements that recur on its pages.
 
+    Copies of a page count once, since all their elements recur with them.
     A page has few elements and each hash is on a fixed share of a host's pages,
     so the array stays small however many pages the host has.
     """
-    totals = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = (pages.select("host", "html").mapInArrow(_hashes, "host string, hash long")
-              .groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_PAGES))
-    return (counts.join(totals, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
+    hashes = pages.select("host", "html").mapInArrow(_hashes, "host string, hash long, content long")
+    counts = saved(hashes.distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
+                   .where(F.col("hash").isNull() | (F.col("n") >= MIN_PAGES)), "element-counts")
+    totals = counts.where("hash is null").select("host", F.col("n").alias("pages"))
+    return (counts.where("hash is not null").join(totals, "host")
+            .where(F.col("n") >= MIN_SHARE * F.col("pages"))
             .groupBy("host").agg(F.collect_list("hash").alias("template")))
 
 

@@ -303,6 +303,18 @@ def test_recurring_elements_leave_pages(spark):
     assert found[9] == "Head\nOne two\n&three"
 
 
+def page_texts_of(spark, pages):
+    """Texts of pages that all lie on one host."""
+    rows = [(i, f"https://one.example/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    pages = [PAGE.format(i, f"<div><p>Text {min(i, 12)}<p>End {min(i, 12)}</div>") for i in range(18)]
+    assert page_texts_of(spark, pages) == [f"Text {min(i, 12)}\nEnd {min(i, 12)}" for i in range(18)]
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
