@@ -1,13 +1,12 @@
 """Main text of web pages, without the template that a site puts around it.
 
 Every element outside an article is hashed with all it contains, and Spark
-counts on how many different pages of a host each hash occurs. Elements that recur on
-many pages of their host belong to its template and are deleted. On pages that
-mark their article, the form of an element is hashed (its tag, classes and the
-forms inside), so menus with changing entries count as one; elsewhere the texts
-are hashed too, since the paragraphs of any two texts have the same form.
-Elements whose markup says that they are not content are deleted on hosts of
-any size.
+counts on how many different pages of a host each hash occurs. Elements that
+recur on many pages of their host belong to its template and are deleted.
+
+On hosts of any size, elements whose markup says that they are not content are
+deleted. Where a page marks an article, text outside it is kept only near
+running text, which lists of links and short labels are not.
 """
 
 from __future__ import annotations
@@ -26,6 +25,8 @@ from reqsync.llm.storage import read_corpus, saved
 # An element belongs to the template if it is on so many pages and such a share of the host's.
 MIN_PAGES = 5
 MIN_SHARE = 0.3
+# An element holds running text if it has so many characters outside links.
+RUNNING_TEXT = 40
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
@@ -48,8 +49,8 @@ NOT_CONTENT_NAMES = frozenset(
 class Element:
     """An open or closed element with what is needed to hash and judge it."""
 
-    __slots__ = ("tag", "names", "parent", "inside_article", "holds_article", "deleted", "forms",
-                 "texts", "hash")
+    __slots__ = ("tag", "names", "parent", "inside_article", "holds_article", "deleted", "parts",
+                 "texts", "links", "in_link", "plain", "hash")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.names = tag, parent, ""
@@ -63,20 +64,31 @@ class Element:
                                  or name == "role" and value in NOT_CONTENT_ROLES)
                 self.names += f" {name}={value}"
         self.holds_article = tag in ARTICLE
-        self.forms: list[int] = []
+        self.in_link = tag == "a" or (parent is not None and parent.in_link)
+        self.links = int(tag == "a")
+        self.plain = 0  # characters outside links, articles and deleted elements
+        self.parts: list[int] = []
         self.texts: list[str] = []
         self.hash = 0
 
-    def close(self, by_text: bool) -> None:
+    def add(self, text: str) -> None:
+        self.texts.append(text)
+        if not self.in_link:
+            self.plain += len(text.strip())
+
+    def close(self) -> None:
         """Hash the element and tell its parent."""
         if not self.inside_article:
-            content = " ".join("".join(self.texts).split()) if by_text else ""
+            content = " ".join("".join(self.texts).split())
             self.hash = xxhash.xxh3_64_intdigest(
-                f"{self.tag}{self.names}|{self.forms}|{content}") - (1 << 63)
+                f"{self.tag}{self.names}|{self.parts}|{content}") - (1 << 63)
         if self.parent is not None:
             self.parent.holds_article |= self.holds_article
-            if not self.parent.forms or self.parent.forms[-1] != self.hash:
-                self.parent.forms.append(self.hash)
+            self.parent.links += self.links
+            if not (self.deleted or self.tag in ARTICLE):
+                self.parent.plain += self.plain
+            if not self.parent.parts or self.parent.parts[-1] != self.hash:
+                self.parent.parts.append(self.hash)
 
 
 def parse(page: str) -> list[tuple[Element, str]]:
@@ -85,7 +97,6 @@ def parse(page: str) -> list[tuple[Element, str]]:
     Open paragraphs, list items and table rows end where the next one begins,
     and a closing tag ends all that is open inside its element.
     """
-    by_text = not re.search(r"<(?:article|main)\b", page, re.I)
     here = Element("", "", None)
     open_elements, blocks, run = [here], [], []
     owner = here
@@ -103,12 +114,11 @@ def parse(page: str) -> list[tuple[Element, str]]:
             if not run:
                 owner = open_elements[-1]
             run.append(text)
-            if by_text:
-                open_elements[-1].texts.append(text)
+            open_elements[-1].add(text)
 
     def end_elements(depth: int) -> None:
         while len(open_elements) > depth:
-            open_elements.pop().close(by_text)
+            open_elements.pop().close()
 
     at = 0
     while found := TOKEN.search(page, at):
@@ -141,7 +151,7 @@ def parse(page: str) -> list[tuple[Element, str]]:
         if tag in RAW:
             stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
-            element.close(by_text)
+            element.close()
         elif tag in INLINE and element.deleted:
             end_block()
             open_elements.append(element)
@@ -164,30 +174,33 @@ def subtree_hashes(blocks: list[tuple[Element, str]]) -> set[int]:
     return found
 
 
-def main_text(page: str, template: frozenset[int] | None = None) -> str:
-    """The page's blocks outside deleted elements, joined by line feeds.
-
-    Without a template, as on hosts with too few pages to count, a page that
-    marks its article keeps only that.
-    """
-    kept, blocks = [], parse(page)
-    only_article = template is None and any(e.inside_article for e, _ in blocks)
-    template = template or frozenset()
+def kept_text(blocks: list[tuple[Element, str]], template: frozenset[int] = frozenset()) -> str:
+    """The blocks outside deleted elements and the template, joined by line feeds."""
+    kept = []
+    has_article = any(element.inside_article for element, _ in blocks)
     for element, text in blocks:
-        if only_article and not element.inside_article:
-            continue
+        outside = has_article and not element.inside_article
+        wanted = not outside or element.holds_article and len(text) >= RUNNING_TEXT
         while element is not None and not element.deleted and (
                 element.inside_article or element.holds_article or element.hash not in template):
+            if outside and not element.holds_article:
+                if element.links > 1 and not element.plain:
+                    break
+                wanted |= element.plain >= RUNNING_TEXT
             element = element.parent
-        if element is None:
+        if element is None and wanted:
             kept.append(text)
     return "\n".join(kept)
 
 
+def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
+    """The text of a page without its host's template."""
+    return kept_text(parse(page), template)
+
+
 def content_digest(blocks: list[tuple[Element, str]]) -> int:
-    """The same number for pages that differ at most in elements that markup deletes."""
-    kept = "\n".join(text for element, text in blocks if not element.deleted)
-    return xxhash.xxh3_64_intdigest(kept) - (1 << 63)
+    """The same number for pages that differ at most in elements that are deleted anyway."""
+    return xxhash.xxh3_64_intdigest(kept_text(blocks)) - (1 << 63)
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,12 +220,12 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        templates: dict[str | None, frozenset[int] | None] = {}
+        templates: dict[str | None, frozenset[int]] = {}
         texts = []
         for host, template, page in zip(batch.column("host").to_pylist(), batch.column("template"),
                                         batch.column("html")):
             if host not in templates:
-                templates[host] = frozenset(template.as_py()) if template.is_valid else None
+                templates[host] = frozenset(template.as_py() or ())
             texts.append(main_text(page.as_py() or "", templates[host]))
         yield pa.RecordBatch.from_arrays(
             [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],

@@ -315,6 +315,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert page_texts_of(spark, pages) == [f"Text {min(i, 12)}\nEnd {min(i, 12)}" for i in range(18)]
 
 
+def test_text_beside_teaser_articles_stays_on_hosts_of_any_size(spark):
+    page = PAGE.replace("{1}", """<article>Teaser {0}</article><div class="content"><h2>Title {0}</h2>
+        <ul><li><a>Old {0}</a><li><a>New {0}</a></ul><p>The main text number {0} stands outside any article.</div>""")
+    want = [f"Teaser {i}\nTitle {i}\nThe main text number {i} stands outside any article." for i in range(8)]
+    assert page_texts_of(spark, [page.format(i) for i in range(8)]) == want
+    assert page_text.main_text(page.format(3)) == want[3]
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
