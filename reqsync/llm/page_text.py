@@ -1,8 +1,10 @@
 """Main text of web pages, without the template that a site puts around it.
 
-Every element outside an article is hashed with all it contains, and Spark
-counts on how many different pages of a host each hash occurs. Elements that
-recur on many pages of their host belong to its template and are deleted.
+Every element is hashed with all it contains, and Spark counts on how many
+different pages of a host each hash occurs. Elements that recur on many pages of
+their host belong to its template and are deleted. Inside an article, headings
+and entries of lists and tables often recur by chance, so they go only with the
+element around them.
 
 On hosts of any size, elements whose markup says that they are not content are
 deleted. Where a page marks an article, text outside it is kept only near
@@ -38,6 +40,7 @@ RAW = frozenset("script style textarea title noscript iframe svg template".split
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr td th".split())
 ARTICLE = frozenset(("article", "main"))
+ENTRIES = frozenset("dd dt h1 h2 h3 h4 h5 h6 li tr".split()) | INLINE
 NOT_CONTENT = frozenset("aside button dialog footer form head menu nav select".split()) | RAW
 NOT_CONTENT_ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 NOT_CONTENT_NAMES = frozenset(
@@ -76,12 +79,15 @@ class Element:
         if not self.in_link:
             self.plain += len(text.strip())
 
+    def can_recur(self) -> bool:
+        """Whether the element belongs to a template if it is on many pages."""
+        return not (self.holds_article or self.inside_article and self.tag in ENTRIES)
+
     def close(self) -> None:
         """Hash the element and tell its parent."""
-        if not self.inside_article:
-            content = " ".join("".join(self.texts).split())
-            self.hash = xxhash.xxh3_64_intdigest(
-                f"{self.tag}{self.names}|{self.parts}|{content}") - (1 << 63)
+        content = " ".join("".join(self.texts).split())
+        self.hash = xxhash.xxh3_64_intdigest(
+            f"{self.tag}{self.names}|{self.parts}|{content}") - (1 << 63)
         if self.parent is not None:
             self.parent.holds_article |= self.holds_article
             self.parent.links += self.links
@@ -92,7 +98,7 @@ class Element:
 
 
 def parse(page: str) -> list[tuple[Element, str]]:
-    """The page's blocks of text in order, each with the innermost element around it.
+    """The page's blocks of text in order, each with the innermost element around all of it.
 
     Open paragraphs, list items and table rows end where the next one begins,
     and a closing tag ends all that is open inside its element.
@@ -113,6 +119,8 @@ def parse(page: str) -> list[tuple[Element, str]]:
         if text:
             if not run:
                 owner = open_elements[-1]
+                while owner.tag in INLINE and not owner.deleted:
+                    owner = owner.parent
             run.append(text)
             open_elements[-1].add(text)
 
@@ -168,7 +176,7 @@ def subtree_hashes(blocks: list[tuple[Element, str]]) -> set[int]:
     found = set()
     for element, _ in blocks:
         while element is not None and element.tag not in ("", "html", "body"):
-            if not (element.inside_article or element.holds_article):
+            if element.can_recur():
                 found.add(element.hash)
             element = element.parent
     return found
@@ -182,7 +190,7 @@ def kept_text(blocks: list[tuple[Element, str]], template: frozenset[int] = froz
         outside = has_article and not element.inside_article
         wanted = not outside or element.holds_article and len(text) >= RUNNING_TEXT
         while element is not None and not element.deleted and (
-                element.inside_article or element.holds_article or element.hash not in template):
+                element.hash not in template or not element.can_recur()):
             if outside and not element.holds_article:
                 if element.links > 1 and not element.plain:
                     break

@@ -323,6 +323,13 @@ def test_text_beside_teaser_articles_stays_on_hosts_of_any_size(spark):
     assert page_text.main_text(page.format(3)) == want[3]
 
 
+def test_recurring_boxes_leave_articles(spark):
+    page = PAGE.replace("{1}", """<main><h1>Ingredients</h1><ul><li>Salt<li>{0} eggs</ul>
+        <div class="box"><p>Get our letter<p>Every week</div><p><b>Note</b> {0}</main>""")
+    want = [f"Ingredients\nSalt\n{i} eggs\nNote {i}" for i in range(8)]
+    assert page_texts_of(spark, [page.format(i) for i in range(8)]) == want
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
