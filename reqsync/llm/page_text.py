@@ -2,9 +2,11 @@
 
 Every element is hashed with all it contains, and Spark counts on how many
 different pages of a host each hash occurs. Elements that recur on many pages of
-their host belong to its template and are deleted. Inside an article, headings
-and entries of lists and tables often recur by chance, so they go only with the
-element around them.
+their host belong to its template and are deleted. For the templates of single
+sections of a large host, it is enough that a longer element outside articles
+recurs beside many different texts, which near copies of one page do not have.
+Inside an article, headings and entries of lists and tables often recur by
+chance, so they go only with the element around them.
 
 On hosts of any size, elements whose markup says that they are not content are
 deleted. Where a page marks an article, text outside it is kept only near
@@ -16,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -27,6 +30,9 @@ from reqsync.llm.storage import read_corpus, saved
 # An element belongs to the template if it is on so many pages and such a share of the host's.
 MIN_PAGES = 5
 MIN_SHARE = 0.3
+# Or, if it holds a longer text, beside so many different texts and such a share of the pages.
+MIN_TEXTS = 20
+MIN_SECTION = 0.01
 # An element holds running text if it has so many characters outside links.
 RUNNING_TEXT = 40
 
@@ -53,7 +59,7 @@ class Element:
     """An open or closed element with what is needed to hash and judge it."""
 
     __slots__ = ("tag", "names", "parent", "inside_article", "holds_article", "deleted", "parts",
-                 "texts", "links", "in_link", "plain", "hash")
+                 "texts", "links", "in_link", "plain", "size", "hash")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.names = tag, parent, ""
@@ -70,12 +76,14 @@ class Element:
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.links = int(tag == "a")
         self.plain = 0  # characters outside links, articles and deleted elements
+        self.size = 0  # characters of all text
         self.parts: list[int] = []
         self.texts: list[str] = []
         self.hash = 0
 
     def add(self, text: str) -> None:
         self.texts.append(text)
+        self.size += len(text.strip())
         if not self.in_link:
             self.plain += len(text.strip())
 
@@ -86,11 +94,11 @@ class Element:
     def close(self) -> None:
         """Hash the element and tell its parent."""
         content = " ".join("".join(self.texts).split())
-        self.hash = xxhash.xxh3_64_intdigest(
-            f"{self.tag}{self.names}|{self.parts}|{content}") - (1 << 63)
+        self.hash = _digest(f"{self.tag}{self.names}|{self.parts}|{content}")
         if self.parent is not None:
             self.parent.holds_article |= self.holds_article
             self.parent.links += self.links
+            self.parent.size += self.size
             if not (self.deleted or self.tag in ARTICLE):
                 self.parent.plain += self.plain
             if not self.parent.parts or self.parent.parts[-1] != self.hash:
@@ -171,15 +179,33 @@ def parse(page: str) -> list[tuple[Element, str]]:
     return blocks
 
 
-def subtree_hashes(blocks: list[tuple[Element, str]]) -> set[int]:
-    """Hashes of all elements with text that could belong to a template."""
-    found = set()
-    for element, _ in blocks:
+def subtree_hashes(blocks: list[tuple[Element, str]]) -> dict[int, int | None]:
+    """Hashes of all elements with text that could belong to a template.
+
+    For an element with a longer text outside articles, the value stands for the longest block
+    outside it, if that is running text.
+    """
+    places: dict[Element, list[int]] = {}
+    for at, (element, _) in enumerate(blocks):
         while element is not None and element.tag not in ("", "html", "body"):
             if element.can_recur():
-                found.add(element.hash)
+                places.setdefault(element, [at, at])[1] = at
             element = element.parent
-    return found
+    running = [text if len(text) >= RUNNING_TEXT and not element.deleted else ""
+               for element, text in blocks]
+    before = list(accumulate(running, _longer, initial=""))
+    after = list(accumulate(reversed(running), _longer, initial=""))[::-1]
+    return {element.hash: _digest(_longer(before[first], after[last + 1]))
+            if element.size >= RUNNING_TEXT and not element.inside_article else None
+            for element, (first, last) in places.items()}
+
+
+def _longer(a: str, b: str) -> str:
+    return b if (len(b), b) > (len(a), a) else a
+
+
+def _digest(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
 def kept_text(blocks: list[tuple[Element, str]], template: frozenset[int] = frozenset()) -> str:
@@ -208,22 +234,25 @@ def main_text(page: str, template: frozenset[int] = frozenset()) -> str:
 
 def content_digest(blocks: list[tuple[Element, str]]) -> int:
     """The same number for pages that differ at most in elements that are deleted anyway."""
-    return xxhash.xxh3_64_intdigest(kept_text(blocks)) - (1 << 63)
+    return _digest(kept_text(blocks))
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Host, element hash and content digest; a row without a hash stands for the page itself."""
+    """Host, element hash, the page's content digest and the text beside the element.
+
+    A row without a hash stands for the page itself.
+    """
     for batch in batches:
-        hosts, hashes, contents = [], [], []
+        rows: dict[str, list] = {"host": [], "hash": [], "content": [], "beside": []}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
             blocks = parse(page.as_py() or "")
-            found = [None, *subtree_hashes(blocks)]
-            hosts += [host] * len(found)
-            hashes += found
-            contents += [content_digest(blocks)] * len(found)
-        yield pa.RecordBatch.from_pydict(
-            {"host": hosts, "hash": hashes, "content": contents}, schema=pa.schema(
-                [("host", pa.string()), ("hash", pa.int64()), ("content", pa.int64())]))
+            found = {None: None} | subtree_hashes(blocks)
+            rows["host"] += [host] * len(found)
+            rows["hash"] += found
+            rows["content"] += [content_digest(blocks)] * len(found)
+            rows["beside"] += found.values()
+        yield pa.RecordBatch.from_pydict(rows, schema=pa.schema(
+            [("host", pa.string()), *((name, pa.int64()) for name in ("hash", "content", "beside"))]))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,12 +276,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
     A page has few elements and each hash is on a fixed share of a host's pages,
     so the array stays small however many pages the host has.
     """
-    hashes = pages.select("host", "html").mapInArrow(_hashes, "host string, hash long, content long")
-    counts = saved(hashes.distinct().groupBy("host", "hash").agg(F.count("*").alias("n"))
-                   .where(F.col("hash").isNull() | (F.col("n") >= MIN_PAGES)), "element-counts")
+    hashes = pages.select("host", "html").mapInArrow(
+        _hashes, "host string, hash long, content long, beside long")
+    counts = saved(
+        hashes.distinct().groupBy("host", "hash", "beside").agg(F.count("*").alias("n"))
+        .groupBy("host", "hash").agg(F.sum("n").alias("n"), F.count("beside").alias("texts"))
+        .where(F.col("hash").isNull() | (F.col("n") >= MIN_PAGES)), "element-counts")
     totals = counts.where("hash is null").select("host", F.col("n").alias("pages"))
+    in_section = (F.col("texts") >= MIN_TEXTS) & (F.col("texts") >= MIN_SECTION * F.col("pages"))
     return (counts.where("hash is not null").join(totals, "host")
-            .where(F.col("n") >= MIN_SHARE * F.col("pages"))
+            .where((F.col("n") >= MIN_SHARE * F.col("pages")) | in_section)
             .groupBy("host").agg(F.collect_list("hash").alias("template")))
 
 

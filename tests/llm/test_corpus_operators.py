@@ -330,6 +330,17 @@ def test_recurring_boxes_leave_articles(spark):
     assert page_texts_of(spark, [page.format(i) for i in range(8)]) == want
 
 
+def test_section_templates_leave_large_hosts_but_near_copies_stay(spark):
+    notice = '<div class="box"><p>Winter hours: we are open from nine to five on all days.</div>'
+    text = "<div><p>The own text of page {0} is a sentence of some length.</div>"
+    copy = "<div><p>Seen {0} times<p>This long paragraph is on all the near copies.<p>So is this other long one here.</div>"
+    pages = [text.format(i) + notice * (i % 5 == 0) for i in range(120)] + [copy.format(i) for i in range(25)]
+    want = [f"The own text of page {i} is a sentence of some length." for i in range(120)]
+    want += [f"Seen {i} times\nThis long paragraph is on all the near copies.\nSo is this other long one here."
+             for i in range(25)]
+    assert page_texts_of(spark, [f"<body>{page}</body>" for page in pages]) == want
+
+
 def test_operators_take_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
