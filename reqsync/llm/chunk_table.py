@@ -1,4 +1,4 @@
-"""Token ids of texts from a table of distinct chunks, so each chunk is encoded once per task.
+"""Token ids of texts from a table of distinct chunks, so a chunk is rarely encoded twice.
 
 Tokenizers cut a text at spaces before anything else, so the chunks between
 spaces can be encoded alone. Natural text repeats most of them.
@@ -14,8 +14,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-# Distinct chunks a task remembers before it begins anew.
-MAX_CHUNKS = 1_000_000
+# Memory that the distinct chunks of a table may take before it begins anew, and that of one
+# chunk besides its characters.
+MAX_BYTES = 200_000_000
+CHUNK_BYTES = 200
 # Texts are handled in groups of about this many bytes; a longer text is a group of its own.
 GROUP_BYTES = 2_000_000
 
@@ -65,7 +67,7 @@ class ChunkTable:
         self.starts = np.zeros(1024, np.int64)
         self.lengths = np.zeros(1024, np.int64)
         self.ids = np.zeros(8192, np.uint32)
-        self.used = self.filled = 0
+        self.used = self.filled = self.held = 0
 
     def _room(self, name: str, needed: int) -> np.ndarray:
         array = getattr(self, name)
@@ -75,19 +77,23 @@ class ChunkTable:
             setattr(self, name, grown)
         return getattr(self, name)
 
+    def encode_new(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the chunks, one after another, and how many each has."""
+        encoded = [np.asarray(x, np.uint32) for x in self.encode(chunks)]
+        return np.concatenate(encoded), np.array([len(x) for x in encoded])
+
     def look_up(self, chunks: list[str]) -> np.ndarray:
         """The number of each chunk; new ones are encoded first."""
         found = np.fromiter(map(self.numbers.__getitem__, chunks), np.int64, len(chunks))
         new = self.numbers.new
         if new:
-            encoded = [np.asarray(x, np.uint32) for x in self.encode(new)]
-            lengths = np.array([len(x) for x in encoded])
-            flat = np.concatenate(encoded)
+            flat, lengths = self.encode_new(new)
             at, n = self.filled, self.used
             self._room("ids", at + len(flat))[at:at + len(flat)] = flat
             self._room("lengths", n + len(new))[n:n + len(new)] = lengths
             self._room("starts", n + len(new))[n:n + len(new)] = at + np.cumsum(lengths) - lengths
             self.filled, self.used = at + len(flat), n + len(new)
+            self.held += sum(map(len, new)) + CHUNK_BYTES * len(new)
             self.numbers.new = []
         return found
 
@@ -102,8 +108,8 @@ class ChunkTable:
         return ids, np.diff(sums[ends], prepend=0)
 
     def trim(self) -> None:
-        """Forget all chunks once there are too many."""
-        if self.used > MAX_CHUNKS:
+        """Forget all chunks once they take too much memory."""
+        if self.held > MAX_BYTES:
             self._clear()
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reqsync.llm.chunk_table import ChunkTable, library_encoder, string_groups
+from reqsync.llm.chunk_table import string_groups
 from reqsync.llm.storage import read_corpus, saved
+from reqsync.llm.word_pieces import piece_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -86,7 +87,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 def _pieces(definition: str, tokens: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ChunkTable(library_encoder(definition))
+        table = piece_table(definition)
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
             for row, texts in string_groups(batch.column("text")):
