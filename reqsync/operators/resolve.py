@@ -4,7 +4,7 @@ The daily runs looked names up one at a time. Here every resolver works on the
 distinct names only, expresses each lookup tier as an aggregation of the
 directory keyed the way the tier compares, and joins the names to it once.
 Wildcard lookups (a name containing or ending with a token) become equi-joins
-against the directory's exploded substrings or suffixes, never nested loops.
+on pieces or endings of the directory's names, never nested loops.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reqsync.functions.text import name_match_key, split_last_first, whitespace_tokens
+from reqsync.operators.containment import containing_pairs
 from reqsync.operators.ids import number_rows
 
 
@@ -80,29 +81,23 @@ def admit_recruiters(names: DataFrame, users: DataFrame, overrides: tuple[str, .
                     .alias("admitted"), "reason"))
 
 
-def _substrings(c: str) -> str:
-    """SQL for all non-empty substrings of column ``c``."""
-    return (f"flatten(transform(sequence(1, length({c})), s -> "
-            f"transform(sequence(1, length({c}) - s + 1), l -> substr({c}, s, l))))")
-
-
 def resolve_employee(names: DataFrame, employees: DataFrame, col: str = "recruiter") -> DataFrame:
     """Employee id of each distinct 'First Last M' name by containment.
 
     Hits are employees whose last name contains the second token (ignoring
     case). One hit gives its id; otherwise the hits whose first name contains
-    the first token are kept and the lowest id wins. The employee side is
-    exploded into its distinct lower-case last-name substrings and equi-joined
-    with the probes.
+    the first token are kept and the lowest id wins.
     """
     toks = whitespace_tokens(F.col(col))
     probe = (names.select(col).where(F.col(col).isNotNull()).distinct()
              .withColumn("_t1", F.lower(F.get(toks, 0)))
              .withColumn("_t2", F.lower(F.get(toks, 1))))
-    emp = employees.where(F.col("last_name").isNotNull() & (F.length("last_name") > 0)).select(
-        "employee_id", F.lower(F.col("first_name")).alias("_first"),
-        F.explode(F.array_distinct(F.expr(_substrings("lower(last_name)")))).alias("_t2"))
-    hits = probe.where(F.col("_t2").isNotNull()).join(emp, "_t2")
+    emp = employees.select("employee_id", F.lower("first_name").alias("_first"),
+                           F.lower("last_name").alias("_last"))
+    pairs = containing_pairs(emp.select(F.col("_last").alias("text")),
+                             probe.select(F.col("_t2").alias("part")))
+    hits = (probe.join(pairs.select(F.col("part").alias("_t2"), F.col("text").alias("_last")), "_t2")
+            .join(emp, "_last"))
     per_name = hits.groupBy(col).agg(
         F.countDistinct("employee_id").alias("n_last_hits"),
         F.min("employee_id").alias("_only"),

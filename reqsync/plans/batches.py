@@ -335,8 +335,10 @@ def openings_feed_b0(spark: SparkSession, root: str, run_date=None,
     out = banded.join(employees, banded._name.eqNullSafe(employees._n), "left")
     out = enrich.join_coach_map(out, read_table(spark, root, "coach_map"), "recruiter")
     blank = _contains_any(F.col("recruiter"), cfg.blank_recruiters)
-    owner = F.when(blank, F.lit(None).cast("string")).otherwise(
-        first_two_tokens(F.col("_name")))
+    # Raw names lose their middle initial; an alias is written as it stands.
+    aliased = ~F.col("_name").eqNullSafe(F.col("recruiter"))
+    owner = (F.when(blank, F.lit(None).cast("string")).when(aliased, F.col("_name"))
+             .otherwise(first_two_tokens(F.col("_name"))))
     out = out.select(
         "*", owner.alias("owner"),
         F.when(blank, F.lit(None).cast("bigint")).otherwise(F.col("_emp")).alias("employee_id"),

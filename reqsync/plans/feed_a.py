@@ -8,6 +8,7 @@ salaries outside the expected range and writes a dated review batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from reqsync.functions.numbers import range_midpoint
 from reqsync.functions.text import joined, location_parts
 from reqsync.operators.quality import batch_status, out_of_range
 from reqsync.operators.reconcile import new_records
+from reqsync.operators.rules import rename_by_rules
 from reqsync.plans.common import (FEED_A_CTES, OPEN_STATUS, active_users, feed_a, known_a,
                                   salary_sql, whole_sql, with_known_flag, words_sql)
 from reqsync.sources.tables import read_table
@@ -195,18 +197,23 @@ def latest_export_date(spark: SparkSession, root: str, table: str = "feed_a"):
     return read_table(spark, root, table).agg(F.max("export_date")).first()[0]
 
 
-def feed_a_runs(lines: DataFrame, known: DataFrame,
-                cfg: FeedAConfig = FeedAConfig()) -> dict[str, DataFrame]:
+def feed_a_runs(lines: DataFrame, known: DataFrame, cfg: FeedAConfig = FeedAConfig(),
+                keep: Callable[[DataFrame], DataFrame] = lambda judged: judged,
+                roster: DataFrame | None = None) -> dict[str, DataFrame]:
     """The feed A run over every export day in ``lines``, each day on its own.
 
     ``lines`` are keyed lines of the files that count, ``known`` the registry's
     keys. Returns the batch rows with ``run_date``, the rejects and the salary
-    warnings, as lazy plans.
+    warnings, as lazy plans over the same judged lines, which ``keep`` can save
+    so that they are computed once. With a ``roster`` (``part`` and ``name``)
+    recruiters whose name contains a part are written under the other name.
     """
     lines = (lines.where(F.col("status") == OPEN_STATUS)
              .withColumn("run_date", F.col("export_date")))
-    new = mapped_lines(new_records(lines, known, "key"))
-    mapped = new.where(F.col("reject_reason").isNull())
+    judged = keep(mapped_lines(lines.join(known.select("key"), "key", "left_anti")))
+    mapped = judged.where(F.col("reject_reason").isNull())
+    if roster is not None:
+        mapped = rename_by_rules(mapped, "recruiter", roster)
     lo, hi = cfg.salary_range
     warnings = mapped.where(out_of_range(F.col("salary_high"), lo, hi))
     kept = mapped
@@ -222,9 +229,7 @@ def feed_a_runs(lines: DataFrame, known: DataFrame,
         "regional_area", "state", F.lit(cfg.flsa).alias("flsa"), "pay_grade", "salary_high",
         "hiring_manager", F.lit(cfg.record_type).cast("string").alias("record_type"),
         F.lit(cfg.coach).cast("string").alias("coach"))
-    keyless = lines.where(F.col("key").isNull()).withColumn("reject_reason", F.lit("bad_key"))
-    rejects = (new.where(F.col("reject_reason").isNotNull())
-               .unionByName(keyless, allowMissingColumns=True)
+    rejects = (judged.where(F.col("reject_reason").isNotNull())
                .select(F.lit("A").alias("feed"), "run_date", "req_id",
                        F.when(F.col("key").isNull(), F.lit("diff"))
                        .otherwise(F.lit("map")).alias("stage"),

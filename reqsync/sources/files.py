@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reqsync.functions.dates import stamp_date
+from reqsync.session import shared_dir
 
 
-def discover(spark: SparkSession, root: str, roles: dict[str, str],
-             pattern: str = "*") -> DataFrame:
-    """Assign the files under ``root`` to roles by a case-sensitive name substring.
+def find_files(spark: SparkSession, root: str, roles: dict[str, str],
+               pattern: str = "*") -> DataFrame:
+    """The files under ``root`` whose name contains a role's text: ``role``, ``path``, ``modified``.
 
-    One row per role found: ``role``, ``path``, ``modified`` and ``n_candidates``;
-    the newest file wins, ties to the greater path. Only file metadata is read.
+    ``roles`` maps a role to a case-sensitive part of the name. Only file
+    metadata is read.
     """
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
                .option("recursiveFileLookup", "true").load(root)
-               .select("path", "modificationTime"))
-    tagged = None
-    for role, needle in roles.items():
-        part = (listing.where(F.element_at(F.split("path", "/"), -1).contains(needle))
-                .withColumn("role", F.lit(role)))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    return (tagged.groupBy("role")
-            .agg(F.max(F.struct("modificationTime", "path")).alias("_w"),
-                 F.count("*").alias("n_candidates"))
-            .select("role", F.col("_w.path").alias("path"),
-                    F.col("_w.modificationTime").alias("modified"), "n_candidates"))
+               .select("path", F.col("modificationTime").alias("modified")))
+    name = F.element_at(F.split("path", "/"), -1)
+    role = F.explode(F.array_compact(F.array(*[
+        F.when(name.contains(part), F.lit(role)) for role, part in roles.items()])))
+    return listing.select(role.alias("role"), "path", "modified")
+
+
+def discover(spark: SparkSession, root: str, roles: dict[str, str],
+             pattern: str = "*") -> DataFrame:
+    """The newest file of each role, ties to the greater path.
+
+    One row per role found: ``role``, ``path``, ``modified`` and ``n_candidates``.
+    """
+    return (find_files(spark, root, roles, pattern).groupBy("role")
+            .agg(F.max(F.struct("modified", "path")).alias("_w"), F.count("*").alias("n_candidates"))
+            .select("role", "_w.path", "_w.modified", "n_candidates"))
 
 
 def select_batch(batches: DataFrame, feed: str, as_of, name_col: str = "source_file") -> DataFrame:
@@ -40,43 +48,45 @@ def select_batch(batches: DataFrame, feed: str, as_of, name_col: str = "source_f
                          & (stamp_date(F.col(name_col)) == F.lit(as_of).cast("date")))
 
 
-def read_csv(spark: SparkSession, paths, schema: T.StructType, encoding: str = "UTF-8",
-             multiline: bool = True) -> DataFrame:
-    """A CSV export with a header row, every cell read by the declared schema."""
-    return (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-            .option("escape", '"').option("multiLine", multiline)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(paths))
-
-
 def read_report(spark: SparkSession, paths, columns: list[str], header_cell: str,
                 encoding: str = "UTF-8") -> DataFrame:
     """A CSV report whose header row follows preamble lines, as text by position.
 
-    Each file is parsed without a header. The header row is found by its first
-    cell; rows read before it in the file's first block (the preamble) and the
-    header itself are dropped. Rows carry ``source_path``. Cells can hold line
-    breaks, so each file is read by one task, in file order. A row with a filled
-    cell beyond ``columns`` raises an error.
+    The header is the first record whose first cell is ``header_cell``; it and
+    all before it are dropped. Empty cells are null. Rows carry ``source_path``.
+    A file without its header, and a record after it with more or fewer cells
+    than ``columns``, raise an error that names the file. Cells can hold line
+    breaks, so each file is read by one task, in file order.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_beyond"]])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "_misfit"]])
     raw = (spark.read.schema(schema).option("header", False).option("encoding", encoding)
-           .option("escape", '"').option("mode", "PERMISSIVE").option("multiLine", True)
+           .option("escape", '"').option("multiLine", True)
+           # Records of another width arrive here as they stand in the file.
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_misfit")
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(paths)
            .select("*", F.col("_metadata.file_path").alias("source_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_row")))
-    first = columns[0]
-    headers = (raw.where((F.col("_block") == 0) & (F.col(first) == header_cell))
+    headers = (raw.where((F.col(columns[0]) == header_cell) & F.col("_misfit").isNull())
                .groupBy("source_path").agg(F.min("_row").alias("_header_row")))
+
+    def fail(*why) -> Column:
+        return F.raise_error(F.concat(F.col("source_path"), *why)).cast("boolean")
+
+    keep = (F.when(F.col("_header_row").isNull(), fail(F.lit(
+                f": no header row of {len(columns)} columns begins with {header_cell}")))
+            .when(F.col("_row") <= F.col("_header_row"), F.lit(False))
+            .when(F.col("_misfit").isNotNull(), fail(
+                F.lit(f": a record has not {len(columns)} columns: "), F.coalesce("_misfit", columns[0])))
+            .otherwise(F.lit(True)))
     # One row per file.
-    marked = raw.join(F.broadcast(headers), "source_path", "left")
-    keep = (F.col("_block") > 0) | (F.col("_header_row").isNull()) | (
-        F.col("_row") > F.col("_header_row"))
-    fits = F.when(F.col("_beyond").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(
-        F.col("source_path"), F.lit(f": a row is wider than {len(columns)} columns"))).cast("boolean"))
-    return marked.where(keep).where(fits).select(*columns, "source_path")
+    return (raw.join(F.broadcast(headers), "source_path", "left").where(keep)
+            .select(*columns, "source_path"))
+
+
+def read_csv(spark: SparkSession, paths, columns: list[str], encoding: str = "UTF-8") -> DataFrame:
+    """A CSV export whose header row names ``columns``, every cell as text."""
+    return read_report(spark, paths, columns, columns[0], encoding).drop("source_path")
 
 
 def read_any(spark: SparkSession, paths: list[str], columns: list[str], header_cell: str,
@@ -93,17 +103,22 @@ def read_any(spark: SparkSession, paths: list[str], columns: list[str], header_c
         frames.append(read_report(spark, texts, columns, header_cell))
     if books:
         frames.append(read_workbooks(spark, books, columns, sheet, skip_rows + 1)
-                      .drop("row_number").withColumnRenamed("path", "source_path"))
+                      .drop("row_number"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def stage(df: DataFrame, out_dir: str, partition_cols: tuple[str, ...] = ("role", "run_date")):
-    """Write fetched inputs as Parquet partitions under fixed names for the next step."""
-    (df.write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy(*partition_cols).parquet(out_dir))
+def scratch_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    What is written several times, or counted before it is published, is
+    computed once this way.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def partition_path(table: str, **parts) -> str:
@@ -128,6 +143,28 @@ def write_batch(df: DataFrame, table: str, feed: str, run_date, fmt: str = "parq
     return path
 
 
+def replace_days(rows: DataFrame, table: str, feed: str, days: set) -> None:
+    """Write rows with ``run_date`` to ``table/feed=…/run_date=…`` in place of those of ``days``.
+
+    Only ``days`` change, and those without rows are left without a file, so a
+    rerun never keeps rows that it no longer yields. ``rows`` is read twice.
+    """
+    spark, path = rows.sparkSession, partition_path(table, feed=feed)
+    now = {r.run_date for r in rows.select("run_date").distinct().collect()}
+    if now - days:
+        raise ValueError(f"rows of {min(now - days)}, which this run does not cover")
+    held = _read_or_none(spark, path, rows.schema)
+    before = set() if held is None else {
+        r.run_date for r in held.select("run_date").distinct().collect()}
+    (rows.hint("rebalance", "run_date").write.option("partitionOverwriteMode", "dynamic")
+     .mode("overwrite").partitionBy("run_date").parquet(path))
+    other = next(c for c in rows.columns if c != "run_date")
+    for day in sorted((before & days) - now):
+        # Written by a column, a table without rows has no files.
+        (rows.limit(0).drop("run_date").write.mode("overwrite").partitionBy(other)
+         .parquet(partition_path(path, run_date=day)))
+
+
 def read_partitioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Read a table written by ``write_batch`` with its declared schema."""
     return (spark.read.schema(schema).option("basePath", table)

@@ -6,6 +6,7 @@ import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from reqsync.sources import files, workbooks
@@ -25,7 +26,7 @@ def test_workbook_round_trip(spark, scratch):
         with open(os.path.join(scratch, f"export_{i}.xlsx"), "wb") as fh:
             fh.write(write_workbook([cols, *part]))
     got = workbooks.read_workbooks(spark, f"{scratch}/*.xlsx", cols, skip_rows=1)
-    back = got.orderBy("path", "row_number").select(*cols).collect()
+    back = got.orderBy("source_path", "row_number").select(*cols).collect()
     assert [list(r) for r in back] == rows
 
 
@@ -59,7 +60,8 @@ def test_read_any_mixes_workbooks_and_reports(spark, scratch):
     report = os.path.join(scratch, "a.csv")
     _write_report(report, cols, rows[20:], ["Preamble line"])
     got = files.read_any(spark, [book, report], cols, header_cell=cols[0])
-    assert got.count() == 50
+    blank = [[c or None for c in r] for r in rows]  # empty cells are null
+    assert sorted(_text_rows(got, cols), key=str) == sorted(blank, key=str)
 
 
 def test_discover_takes_the_newest_file_per_role(spark, scratch):
@@ -76,21 +78,73 @@ def test_discover_takes_the_newest_file_per_role(spark, scratch):
     assert got["registry"].path.endswith("Jobs_export.csv")
 
 
-def test_wide_rows_raise_instead_of_losing_cells(spark, scratch):
+@pytest.mark.parametrize(("body", "message"), [
+    ('Id,Note\n1,"two\nlines"\n2,b,lost\n', "not 2 columns: 2,b,lost"),
+    ("Id,Note\n1,a\n2\n", "not 2 columns: 2"),
+    ("Id,Note\n2,b,,lost\n", "not 2 columns: 2,b,,lost"),
+    ("ID,Note\n1,a\n", "no header row of 2 columns begins with Id"),
+    ("Id,Note,More\n1,a,b\n", "no header row of 2 columns begins with Id")])
+def test_reports_of_another_width_or_without_header_raise(spark, scratch, body, message):
     path = f"{scratch}/report.csv"
     with open(path, "w", encoding="utf-8") as out:
-        out.write('Report\nId,Note\n1,"two\nlines"\n2,b,lost\n')
-    with pytest.raises(Exception, match="wider than 2 columns"):
-        files.read_report(spark, path, ["id", "note"], "Id").collect()
-    wide = files.read_report(spark, path, ["id", "note", "more"], "Id").select("id", "note", "more")
-    assert [tuple(r) for r in wide.collect()] == [("1", "two\nlines", None), ("2", "b", "lost")]
+        out.write('Report\n"made by, and for",us\n' + body)
+    with pytest.raises(Exception, match=message):
+        files.read_report(spark, path, ["id", "note"], "Id").select("id").collect()
 
 
-def test_staging_a_day_keeps_the_quarantine_of_others(spark, scratch):
+def test_report_cells_arrive_as_written(spark, scratch):
+    path = f"{scratch}/report.csv"
+    with open(path, "w", encoding="latin-1") as out:
+        out.write('Report\n\nId,Note\n1,"two\nlines, ""é"" \\"\n2,\n3,""\nId,Note\n 4 , x \n')
+    got = files.read_report(spark, path, ["id", "note"], "Id", "ISO-8859-1").select("id", "note")
+    assert [tuple(r) for r in got.collect()] == [
+        ("1", 'two\nlines, "é" \\'), ("2", None), ("3", None), ("Id", "Note"), (" 4 ", " x ")]
+    assert files.read_csv(spark, path, ["Id", "Note"], "ISO-8859-1").count() == 5
+
+
+def test_workbook_cells_by_type(spark, scratch):
+    """Dates are numbers that only their style tells apart from other numbers."""
+    sheet = """<row r="1"><c r="A1" t="inlineStr"><is><t>when</t></is></c><c r="B1" t="s"><v>0</v></c></row>
+        <row r="2"><c r="A2" s="1"><v>46027.75</v></c><c r="B2"><v>46027.75</v></c></row>
+        <row r="4"><c r="A4" s="2"><v>59</v></c><c r="B4" t="b"><v>1</v></c></row>
+        <row r="5"><c r="A5" s="3"><v>7</v></c><c r="B5" t="str"><v>a&amp;b</v></c></row>
+        <row r="6"><c r="B6" t="s"><v>1</v></c><c r="C6" s="1"/></row>"""
+    styles = """<numFmts><numFmt numFmtId="170" formatCode="[$-409]d-mmm;@"/>
+        <numFmt numFmtId="171" formatCode="0.0 &quot;days&quot;"/></numFmts>
+        <cellXfs><xf numFmtId="0"/><xf numFmtId="22"/><xf numFmtId="170"/><xf numFmtId="171"/></cellXfs>"""
+    shared = "<si><t>what</t></si><si><r><t>two </t></r><r><t>parts</t></r></si>"
+    with open(f"{scratch}/typed.xlsx", "wb") as out:
+        out.write(write_workbook([], parts={"sheet": sheet, "styles": styles, "shared": shared}))
+    got = workbooks.read_workbooks(spark, f"{scratch}/typed.xlsx", ["a", "b"], "Sheet1")
+    assert [tuple(r)[1:] for r in got.collect()] == [
+        (2, "2026-01-05 18:00:00", "46027.75"), (4, "1900-02-28 00:00:00", "TRUE"), (5, "7", "a&b"),
+        (6, None, "two parts")]
+    with pytest.raises(Exception, match="the header has 2 columns, not 3"):
+        workbooks.read_workbooks(spark, f"{scratch}/typed.xlsx", ["a", "b", "c"]).collect()
+
+
+def test_workbook_rows_leave_in_batches(monkeypatch, spark, scratch):
+    rows = [[str(i), None, f"x{i}"] for i in range(12_001)]
+    with open(f"{scratch}/long.xlsx", "wb") as out:
+        out.write(write_workbook([["a", "b", "c"], *rows]))
+    got = workbooks.read_workbooks(spark, f"{scratch}/long.xlsx", ["a", "b", "c"])
+    assert [list(r)[2:] for r in got.collect()] == rows
+
+
+def test_a_corrected_line_leaves_the_quarantine(spark, scratch):
     from reqsync.plans.exports import stage_exports
-    for day in ("2026-01-05", "2026-01-06", "2026-01-06"):
-        lines = spark.sql(f"SELECT 'A' AS feed, 'f' AS source_file, date'{day}' AS export_date, "
-                          "explode(array('7', 'TBD')) AS raw_key")
-        paths = stage_exports(lines, scratch)
-    kept = spark.read.parquet(paths["quarantine"]).select("raw_key", "reason").collect()
-    assert [tuple(r) for r in kept] == [("TBD", "bad_key")] * 2
+
+    def stage(keys: str) -> tuple[list, list]:
+        stage_exports(spark.sql(
+            "SELECT 'f' AS source_file, day AS export_date, timestamp_ntz'2026-01-09 08:00:00' AS loaded_at, "
+            f"req_id, 'a, b' AS title FROM values {keys} AS t(day, req_id)"), "A", scratch)
+        tables = (spark.read.schema(f"{a} string, {b} string, run_date date").parquet(f"{scratch}/{name}")
+                  .select(F.col("run_date").cast("string"), a, b) for name, a, b in (
+                      ("staged", "req_key", "title"), ("quarantine", "reason", "line")))
+        return tuple(sorted(map(tuple, t.collect())) for t in tables)
+
+    first = stage("(date'2026-01-05', '7.0'), (date'2026-01-05', 'TBD'), (date'2026-01-06', ' ')")
+    assert first == ([("2026-01-05", "7", "a, b")], [("2026-01-05", "bad_key", 'TBD,"a, b"'),
+                                                     ("2026-01-06", "null_key", ' ,"a, b"')])
+    second = stage("(date'2026-01-05', '7'), (date'2026-01-05', '8')")
+    assert second == ([("2026-01-05", "7", "a, b"), ("2026-01-05", "8", "a, b")], first[1][1:])
