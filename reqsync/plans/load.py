@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.functions.dates import MISSING_START_DATE, normalise_date, stamp_date
@@ -22,6 +22,7 @@ from reqsync.functions.keys import nonempty_key, whole_number_key
 from reqsync.functions.numbers import to_whole
 from reqsync.functions.text import name_match_key
 from reqsync.operators import resolve
+from reqsync.operators.repeats import one_per_key
 from reqsync.plans.common import known_c, known_whole, whole_sql
 from reqsync.session import shared_dir
 from reqsync.sources import files
@@ -131,15 +132,11 @@ def append_jobs(spark: SparkSession, root: str, run_date, jobs_table: str,
     reason = (F.when(F.col("req_key").isNull(), F.lit("bad_key"))
               .when(F.col("_known"), F.lit("already_loaded")))
     flagged = flagged.withColumn("reason", reason)
-    valid = flagged.where(F.col("reason").isNull())
-    kept = valid.groupBy("feed", "req_key").agg(F.min("job_name").alias("job_name")).withColumn(
-        "run_date", F.lit(run_date).cast("date")).select("feed", "req_key", "run_date", "job_name")
-    repeats = (valid.join(kept.select("feed", "req_key", F.col("job_name").alias("_kept")),
-                          ["feed", "req_key"])
-               .withColumn("_rn", F.row_number().over(
-                   Window.partitionBy("feed", "req_key").orderBy("job_name")))
-               .where(F.col("_rn") > 1).withColumn("reason", F.lit("duplicate_key")))
-    rejects = (flagged.where(F.col("reason").isNotNull()).unionByName(repeats, allowMissingColumns=True)
+    valid = flagged.where(F.col("reason").isNull()).select("feed", "req_key", "run_date", "job_name", "req_id")
+    kept, repeats = one_per_key(valid, ["feed", "req_key"], first=("job_name",))
+    kept = kept.drop("req_id")
+    rejects = (flagged.where(F.col("reason").isNotNull()).select("feed", "run_date", "req_id", "reason")
+               .unionByName(repeats.select("feed", "run_date", "req_id", F.lit("duplicate_key").alias("reason")))
                .select("feed", "run_date", "req_id", F.lit("append").alias("stage"), "reason"))
     rejects.write.parquet(f"{staging}-rejects")
     rejects = spark.read.parquet(f"{staging}-rejects")
