@@ -13,6 +13,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Cells of one padded matrix.
 MATRIX_CELLS = 1_000_000
+# A piece of more bytes is merged by itself.
+LONG_PIECE = 1000
 NO_RANK = np.int32(2 ** 31 - 1)
 
 
@@ -112,6 +115,40 @@ class ByteBpe:
                 ranks[row, at] = self.pairs.ranks(rows[row, at], rows[row, at + 1])
         return done
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """Ids of one long piece, with the pairs in a heap by rank and place.
+
+        Merging a matrix costs a round over the whole row for each merge, which
+        is too much for a row of many thousand bytes. The merges are the same.
+        """
+        ids = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.ranks(ids[:-1], ids[1:])
+        heap = [(int(ranks[i]), int(i)) for i in np.flatnonzero(ranks != NO_RANK)]
+        heapify(heap)
+        ids, n = ids.tolist(), len(ids)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        known: dict[tuple[int, int], int] = {}
+
+        def rank(i: int) -> int:
+            pair = ids[i], ids[after[i]]
+            if pair not in known:
+                known[pair] = int(self.pairs.ranks(*(np.array([x], np.int32) for x in pair))[0])
+            return known[pair]
+
+        while heap:
+            best, i = heappop(heap)
+            if ids[i] < 0 or after[i] == n or rank(i) != best:
+                continue  # one side was merged since
+            ids[i], gone = best, after[i]
+            ids[gone], after[i] = -1, after[gone]
+            if after[i] < n:
+                before[after[i]] = i
+            for j in (before[i], i):
+                if j >= 0 and after[j] < n and rank(j) != NO_RANK:
+                    heappush(heap, (rank(j), j))
+        ids = np.array(ids, np.int32)
+        return ids[ids >= 0]
+
     def encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
         """Ids of every piece by itself."""
         out: list[np.ndarray] = [None] * len(pieces)
@@ -119,6 +156,8 @@ class ByteBpe:
         for k, piece in enumerate(pieces):
             if piece in self.ranks:
                 out[k] = np.array([self.ranks[piece]], np.int32)
+            elif len(piece) > LONG_PIECE:
+                out[k] = self._merge_long(piece)
             elif piece:
                 rest.append(k)
             else:

@@ -9,7 +9,8 @@ Inside an article, headings and entries of lists and tables often recur by
 chance, so they go only with the element around them.
 
 On hosts of any size, elements whose markup says that they are not content are
-deleted. Where a page marks an article, text outside it is kept only near
+deleted, unless they hold the article. A form also stays if it holds more text
+than the rest of the page; its labels and fields go. Where a page marks an article, text outside it is kept only near
 running text, which lists of links and short labels are not.
 """
 
@@ -39,7 +40,8 @@ RUNNING_TEXT = 40
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
-NAMED = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+TELLING = frozenset(("class", "id", "role", "hidden"))
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe svg template".split())
@@ -47,7 +49,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "q s samp small span strike strong sub sup time tt u var wbr td th".split())
 ARTICLE = frozenset(("article", "main"))
 ENTRIES = frozenset("dd dt h1 h2 h3 h4 h5 h6 li tr".split()) | INLINE
-NOT_CONTENT = frozenset("aside button dialog footer form head menu nav select".split()) | RAW
+NOT_CONTENT = frozenset("aside button dialog footer form head label legend menu nav select".split()) | RAW
 NOT_CONTENT_ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 NOT_CONTENT_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
@@ -58,20 +60,26 @@ NOT_CONTENT_NAMES = frozenset(
 class Element:
     """An open or closed element with what is needed to hash and judge it."""
 
-    __slots__ = ("tag", "names", "parent", "inside_article", "holds_article", "deleted", "parts",
-                 "texts", "links", "in_link", "plain", "size", "hash")
+    __slots__ = ("tag", "names", "parent", "inside_article", "holds_article", "deleted", "can_wrap",
+                 "parts", "texts", "links", "in_link", "plain", "size", "hash")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None):
         self.tag, self.parent, self.names = tag, parent, ""
         self.inside_article = tag in ARTICLE or (parent is not None and parent.inside_article)
-        self.deleted = (tag in NOT_CONTENT or (tag == "header" and not self.inside_article)
-                        or (parent is not None and parent.deleted))
+        self.deleted = tag in NOT_CONTENT or (tag == "header" and not self.inside_article)
+        # What only a name or a form tag speaks against stays if it turns out to hold the article.
+        self.can_wrap = not self.deleted or tag == "form"
         if attributes and not attributes.isspace():
-            for name, *values in NAMED.findall(attributes):
-                value = "".join(values).lower()
-                self.deleted |= (name == "hidden" or not NOT_CONTENT_NAMES.isdisjoint(value.split())
-                                 or name == "role" and value in NOT_CONTENT_ROLES)
-                self.names += f" {name}={value}"
+            for name, *values in ATTRIBUTE.findall(attributes):
+                name = name.lower()
+                if name in TELLING:
+                    value = "".join(values).lower()
+                    self.names += f" {name}={value}"
+                    if name == "hidden":
+                        self.deleted, self.can_wrap = True, False
+                    elif tag not in ("html", "body"):
+                        self.deleted |= (not NOT_CONTENT_NAMES.isdisjoint(value.split())
+                                         or name == "role" and value in NOT_CONTENT_ROLES)
         self.holds_article = tag in ARTICLE
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.links = int(tag == "a")
@@ -93,6 +101,7 @@ class Element:
 
     def close(self) -> None:
         """Hash the element and tell its parent."""
+        self.deleted &= not (self.can_wrap and self.holds_article)
         content = " ".join("".join(self.texts).split())
         self.hash = _digest(f"{self.tag}{self.names}|{self.parts}|{content}")
         if self.parent is not None:
@@ -111,9 +120,9 @@ def parse(page: str) -> list[tuple[Element, str]]:
     Open paragraphs, list items and table rows end where the next one begins,
     and a closing tag ends all that is open inside its element.
     """
-    here = Element("", "", None)
-    open_elements, blocks, run = [here], [], []
-    owner = here
+    root = Element("", "", None)
+    open_elements, blocks, run, forms = [root], [], [], []
+    owner = root
 
     def end_block() -> None:
         if run:
@@ -164,6 +173,8 @@ def parse(page: str) -> list[tuple[Element, str]]:
         if tag in VOID:
             continue
         element = Element(tag, found[3] or "", open_elements[-1])
+        if tag == "form":
+            forms.append(element)
         if tag in RAW:
             stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = stop.end() if stop else len(page)
@@ -176,6 +187,8 @@ def parse(page: str) -> list[tuple[Element, str]]:
     add(page[at:])
     end_block()
     end_elements(0)
+    for form in forms:  # some sites put the whole page in one form
+        form.deleted &= not (form.can_wrap and form.plain > root.plain)
     return blocks
 
 
@@ -191,7 +204,7 @@ def subtree_hashes(blocks: list[tuple[Element, str]]) -> dict[int, int | None]:
             if element.can_recur():
                 places.setdefault(element, [at, at])[1] = at
             element = element.parent
-    running = [text if len(text) >= RUNNING_TEXT and not element.deleted else ""
+    running = [text if len(text) >= RUNNING_TEXT and not _is_deleted(element) else ""
                for element, text in blocks]
     before = list(accumulate(running, _longer, initial=""))
     after = list(accumulate(reversed(running), _longer, initial=""))[::-1]
@@ -200,6 +213,12 @@ def subtree_hashes(blocks: list[tuple[Element, str]]) -> dict[int, int | None]:
             for element, (first, last) in places.items()}
 
 
+def _is_deleted(element: Element | None) -> bool:
+    while element is not None and not element.deleted:
+        element = element.parent
+    return element is not None
+
+
 def _longer(a: str, b: str) -> str:
     return b if (len(b), b) > (len(a), a) else a
 

@@ -350,3 +350,34 @@ def test_operators_take_empty_tables(spark):
     assert page_text.extract_pages(pages).count() == 0
     assert personal_data.mask_personal_data(docs).count() == 0
     assert packing.pack_documents(docs).count() == 0
+
+
+LONG = "A sentence of the article that is long enough to count as running text."
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<div style="overflow: hidden"><article><p>{LONG}</article></div>', LONG),
+    (f'<article aria-hidden="false"><p data-hidden=0 title="hidden menu">{LONG}</article>', LONG),
+    (f'<article><p hidden>gone<p HIDDEN="">gone<p>{LONG}</article>', LONG),
+    (f'<form action="/"><nav>Menu</nav><div><p>{LONG}<p>{LONG}</div><label>Name</label><input></form>',
+     f"{LONG}\n{LONG}"),
+    (f"<form><main><p>{LONG}<form><label>Mail</label><button>Go</button></form></main></form>", LONG),
+    (f"<p>{LONG}<p>{LONG}<form><p>Get our letter every week, for free and for ever.</form>", f"{LONG}\n{LONG}"),
+    (f'<body class="home sidebar"><p>{LONG}</body>', LONG),
+    (f'<div class="share wide"><article>{LONG}</article><div class="share">Post this</div></div>', LONG),
+    (f'<article><p>{LONG}<div class="comments"><p>{LONG} {LONG}</div></article>', LONG)])
+def test_markup_around_the_article_does_not_delete_it(page, text):
+    assert page_text.main_text(page) == text
+
+
+def test_long_pieces_equal_short_ones():
+    import random
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, encoding="ascii") as lines:
+        codec = byte_bpe.ByteBpe(byte_bpe.read_ranks(lines.read()))
+    rng = random.Random(8)
+    pieces = [b"a" * 700, b"\xff\x00" * 300, "".join(rng.choices("aeinrst", k=900)).encode(), b"ab"]
+    for piece, ids in zip(pieces, codec.encode_pieces([*pieces])):
+        assert codec._merge_long(piece).tolist() == ids.tolist()
+    long = "".join(rng.choices("aeinrst", k=300_000)).encode()
+    assert codec.decode(codec.encode_pieces([long])[0]).tobytes() == long
