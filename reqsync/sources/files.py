@@ -202,25 +202,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
-
-
-def committed_partitions(spark: SparkSession, path: str, column: str) -> list[int]:
-    """Whole-number values of the ``column=value`` folders directly under ``path``.
-
-    Partition writes move a folder into place when their job commits, so only
-    committed partitions are listed. Only folder names are read.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    prefix = f"{column}="
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            value = name[len(prefix):]
-            if value.isdigit():
-                out.append(int(value))
-    return out
