@@ -66,10 +66,10 @@ def _rarest(terms: DataFrame, index: DataFrame, window: int) -> DataFrame:
     in_window = (terms.join(lengths, "word", "left")
                  .withColumn("start", F.explode(starts)))
     own = Window.partitionBy("passage", "start")
-    return (in_window.withColumn("known", F.count("length").over(own) == F.count("*").over(own))
-            .where("known").withColumn("nth", F.row_number().over(own.orderBy("length", "offset")))
-            .where(F.col("nth") <= RAREST_LISTS)
-            .select("passage", "offset", "word", "n_words").distinct())
+    chosen = (in_window.withColumn("known", F.count("length").over(own) == F.count("*").over(own))
+              .where("known").withColumn("nth", F.row_number().over(own.orderBy("length", "offset")))
+              .where(F.col("nth") <= RAREST_LISTS))
+    return saved(chosen.select("passage", "start", "offset", "word"), "rarest-words")
 
 
 def find_passages(index: DataFrame, found: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -84,10 +84,15 @@ def find_passages(index: DataFrame, found: DataFrame, window: int = WINDOW_WORDS
     terms = found.select("passage", F.size("words").alias("n_words"),
                          F.posexplode("words").alias("offset", "word"))
     postings = index.select("row", "word", "place")
-    moved = (postings.join(_rarest(terms, index, window), "word")
+    rarest = _rarest(terms, index, window)
+    moved = (postings.join(rarest.select("passage", "offset", "word").distinct(), "word")
              .groupBy("row", "passage", (F.col("place") - F.col("offset")).alias("shift"))
-             .agg(F.count("*").alias("n_lists"), F.first("n_words").alias("n_words")))
-    meeting = moved.where(F.col("n_lists") >= F.least(F.lit(RAREST_LISTS), F.lit(window), "n_words"))
+             .agg(F.collect_set("offset").alias("offsets")))
+    # The lists must meet for the words of one window; several windows can share them.
+    sets = (rarest.groupBy("passage", "start").agg(F.array_sort(F.collect_set("offset")).alias("set"))
+            .groupBy("passage").agg(F.collect_set("set").alias("sets")))
+    meeting = moved.join(sets, "passage").where(F.exists(
+        "sets", lambda s: F.size(F.array_except(s, F.col("offsets"))) == 0))
     wanted = saved(meeting.select("row", "passage", "shift").join(terms, "passage")
                    .withColumn("place", F.col("shift") + F.col("offset")), "passage-places")
     present = postings.join(wanted, ["row", "place", "word"])
