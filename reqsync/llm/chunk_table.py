@@ -58,6 +58,8 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class ChunkTable:
     """Ids of every chunk met so far, encoded by ``encode`` in batches."""
 
+    limit = MAX_BYTES
+
     def __init__(self, encode: Encode):
         self.encode = encode
         self._clear()
@@ -109,7 +111,7 @@ class ChunkTable:
 
     def trim(self) -> None:
         """Forget all chunks once they take too much memory."""
-        if self.held > MAX_BYTES:
+        if self.held > self.limit:
             self._clear()
 
 

@@ -18,6 +18,8 @@ from reqsync.llm.chunk_table import ChunkTable, Encode, library_encoder
 
 # Pieces that are encoded in one string, with spaces between them.
 JOINED = 1000
+# Memory of each of a worker's two tables, which it holds between its tasks.
+KEPT_BYTES = 60_000_000
 # Characters whose lower case is one character in every library and that never combine.
 _PLAIN = re.compile("[\t\n\r!-~À-ÖØ-öø-ÿ]*")
 
@@ -25,6 +27,8 @@ _PLAIN = re.compile("[\t\n\r!-~À-ÖØ-öø-ÿ]*")
 class PieceTable(ChunkTable):
     """Ids of chunks, put together from those of their pieces."""
 
+    limit = KEPT_BYTES
+
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         super().__init__(library_encoder(definition))
@@ -53,6 +57,8 @@ class PieceTable(ChunkTable):
 class _JoinedTable(ChunkTable):
     """Ids of single pieces, encoded many at a time; ``ends`` marks ids that end a piece."""
 
+    limit = KEPT_BYTES
+
     def __init__(self, encode: Encode, ends: np.ndarray):
         super().__init__(encode)
         self.piece_ends = ends

@@ -5,11 +5,10 @@ import random
 
 from tokenizers import Tokenizer
 
-from reqsync.llm import chunk_table
-from reqsync.llm.word_pieces import PieceTable
+from reqsync.llm.word_pieces import KEPT_BYTES, PieceTable
 
 
-def test_equals_the_library_on_odd_texts(monkeypatch):
+def test_equals_the_library_on_odd_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     rng = random.Random(4)
@@ -19,8 +18,8 @@ def test_equals_the_library_on_odd_texts(monkeypatch):
     texts = [" ".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(600)] + ["", " ", "a" * 3000]
     with open(path, encoding="utf-8") as file:
         table = PieceTable(file.read())
-    for limit in (chunk_table.MAX_BYTES, 1):  # the table forgets everything after each group
-        monkeypatch.setattr(chunk_table, "MAX_BYTES", limit)
+    for limit in (KEPT_BYTES, 1):  # at 1 the tables forget everything after each group
+        table.limit = table.pieces.limit = limit
         for group in (texts[:300], texts[300:]):
             ids, sizes = table.ids_of([t.split(" ") for t in group])
             ids = ids.tolist()
