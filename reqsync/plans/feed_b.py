@@ -7,12 +7,13 @@ requisitions the service team handles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.functions.keys import canonical_grade
 from reqsync.functions.text import base_title, shorten_title
 from reqsync.operators import enrich, resolve
+from reqsync.operators.ranking import ranked
 from reqsync.operators.reconcile import key_difference as except_distinct
 from reqsync.plans.common import (FEED_B_CTES, feed_b, is_open_phase, known_whole,
                                   whole_sql)
@@ -195,9 +196,8 @@ def recruiter_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Requisitions per recruiter value, most frequent first, as the daily run logs."""
     lines = feed_b(spark, root).where(F.col("key").isNotNull() & F.col("recruiter").isNotNull())
     counts = lines.groupBy("recruiter").agg(F.countDistinct("key").alias("n_requisitions"))
-    # One row per distinct recruiter value: the ranking window stays small.
-    w = Window.orderBy(F.col("n_requisitions").desc(), F.col("recruiter"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    places = ranked(counts, F.col("n_requisitions").desc(), F.col("recruiter"))
+    return places.withColumn("rank", F.col("rank").cast("int"))
 
 
 RECRUITER_VALUE_COUNTS_SQL = f"""WITH {FEED_B_CTES},
