@@ -1,4 +1,4 @@
-"""Daily review batches of feeds B and C, the retired feed B variant, and their union.
+"""Daily review batches of feed B and its retired variant, and the union of all feeds.
 
 Each batch is one lazy plan over one export day (default: the feed's latest):
 the open lines of that day, minus the requisitions the registry already holds,
@@ -17,20 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reqsync.functions.numbers import coerce_number
-from reqsync.functions.text import (base_title, class_code, coded_title, first_two_tokens,
-                                    shorten_title, strip_badge)
+from reqsync.functions.text import base_title, first_two_tokens, shorten_title
 from reqsync.operators import enrich, resolve
-from reqsync.operators.quality import drop_exempt_duplicates
-from reqsync.operators.rules import (alias_names, exclude_keys, filter_marker, filter_recent,
-                                     filter_roster, watchlist_flag)
-from reqsync.operators.reconcile import append_rows, counted_lines, new_records, shadowed_keys
-from reqsync.plans.common import (FEED_B_CTES, feed_b, feed_c, is_open_phase, known_c,
-                                  known_whole, whole_sql)
+from reqsync.operators.rules import alias_names, filter_recent, filter_roster
+from reqsync.operators.reconcile import append_rows, counted_lines, new_records
+from reqsync.plans.common import FEED_B_CTES, feed_b, is_open_phase, known_whole, whole_sql
 from reqsync.plans.feed_a import latest_export_date, openings_feed_a
 from reqsync.plans.feed_b import (LOOKBACK_DAYS, OPEN_PHASE_SQL, RECRUITER_TIERS_CTES,
                                   SECOND_SITE_SUFFIX, SECOND_SITE_UNIT, employment_type,
                                   grade_key, normalise_flsa, record_type)
-from reqsync.plans.feed_c import NON_EXEMPT_CLASSES, OPEN_MARKER
+from reqsync.plans.openings_c import openings_feed_c
 from reqsync.sources.tables import read_table
 
 # Layout of the feed B review batch (25 columns).
@@ -46,11 +42,6 @@ BATCH_B0_COLUMNS = ("req_number", "position_number", "owner", "job_name", "depar
                     "budgeted_start", "hiring_manager", "client_req_number", "account_manager",
                     "agreement", "project", "state", "regional_area", "company", "pay_grade",
                     "fte", "employee_id", "salary_low", "salary_high", "coach", "record_type")
-# Layout of the feed C review batch (18 columns).
-BATCH_C_COLUMNS = ("client_req_number", "job_name", "owner", "contact", "pay_grade",
-                   "job_family", "department_number", "class_code", "account_manager",
-                   "agreement", "company", "regional_area", "state", "flsa", "hiring_manager",
-                   "record_type", "salary_high", "coach")
 
 
 @dataclass(frozen=True)
@@ -75,26 +66,6 @@ class FeedBConfig:
     recruiter_aliases: tuple[tuple[str, str], ...] = field(default_factory=tuple)
 
 
-@dataclass(frozen=True)
-class FeedCConfig:
-    """Per-client constants and rules of the feed C run."""
-    company: str | None = None
-    account_manager: str | None = None
-    agreement: str | None = None
-    state: str | None = None
-    regional_area: str | None = None
-    record_type: str | None = None
-    coach: str | None = None
-    # Recruiters of the service team; None keeps every recruiter.
-    recruiters: tuple[str, ...] | None = None
-    excluded_ids: tuple[str, ...] = field(default_factory=tuple)
-    # Exact raw recruiter values replaced by a plain owner name.
-    owner_aliases: tuple[tuple[str, str], ...] = field(default_factory=tuple)
-    # Contacts watched for one lead manager: true for the lead, false for the others.
-    watchlist: tuple[str, ...] = field(default_factory=tuple)
-    watch_lead: str | None = None
-
-
 def _text(value) -> Column:
     return F.lit(value).cast("string")
 
@@ -346,132 +317,6 @@ def openings_feed_b0(spark: SparkSession, root: str, run_date=None,
     return out.select(*BATCH_B0_COLUMNS).distinct()
 
 
-# ---------------------------------------------------------------- feed C
-
-def feed_c_runs(spark: SparkSession, root: str, lines: DataFrame,
-                cfg: FeedCConfig = FeedCConfig()) -> dict[str, DataFrame]:
-    """The feed C run over the export days present in ``lines``, every day on its own.
-
-    Application lines are first reduced to distinct requisition rows per day,
-    with partial aggregation before the shuffle, so an evergreen requisition
-    holding a large share of the lines costs one small row per map task. Ids are
-    shadowed only by open ids of the same day. Returns the open ids with their
-    fate (``ids``), the new requisition rows (``new``), the batch rows with
-    ``export_date`` (``batch``; requisitions without a usable band are left out)
-    and the band lookups of the new requisitions (``bands``).
-    """
-    lines = filter_marker(lines.where(F.col("key").isNotNull()), "title", OPEN_MARKER)
-    if cfg.recruiters is not None:
-        lines = filter_roster(lines, "recruiter", cfg.recruiters)
-    reqs = lines.select(
-        "export_date", F.col("key").alias("req_id"), "title", "recruiter", "hiring_manager",
-        "grade", "job_class", "organisation",
-        class_code(F.col("job_class")).alias("class_code")).distinct()
-    ids = reqs.select("export_date", "req_id").distinct()
-    shadowed = (shadowed_keys(ids, "req_id", ["export_date"])
-                .select("export_date", "req_id", F.lit(True).alias("is_shadowed")))
-    known = (known_c(spark, root).select(F.col("key").alias("req_id")).distinct()
-             .withColumn("is_known", F.lit(True)))
-    fates = (ids.join(known, "req_id", "left").join(shadowed, ["export_date", "req_id"], "left")
-             .select("export_date", "req_id",
-                     F.coalesce(F.col("is_known"), F.lit(False)).alias("is_known"),
-                     F.coalesce(F.col("is_shadowed"), F.lit(False)).alias("is_shadowed")))
-    new_ids = exclude_keys(fates.where(~F.col("is_known") & ~F.col("is_shadowed")),
-                           "req_id", cfg.excluded_ids).select("export_date", "req_id")
-    new = reqs.join(new_ids, ["export_date", "req_id"], "left_semi")
-    bands = enrich.join_class_bands(new.select("req_id", "grade", "class_code").distinct(),
-                                    read_table(spark, root, "hourly_bands"))
-    # A requisition whose grade has no usable band is rejected, not loaded unpaid.
-    lookup = bands.where("has_band").select(
-        F.col("req_id").alias("_r"), F.col("grade").alias("_g"), F.col("class_code").alias("_c"),
-        "band_order", "flsa", "salary_high")
-    banded = new.join(lookup, (new.req_id == lookup._r) & new.grade.eqNullSafe(lookup._g)
-                      & new.class_code.eqNullSafe(lookup._c), "inner")
-    flsa = (F.when(F.col("class_code").isin(*NON_EXEMPT_CLASSES) | F.col("flsa").isNull(),
-                   F.lit("NON-EXEMPT")).otherwise(F.col("flsa")))
-    banded = banded.withColumn("flsa", flsa)
-    owner = alias_names(F.col("recruiter"), cfg.owner_aliases, match="exact")
-    owner = F.when(owner == F.col("recruiter"), strip_badge(F.col("recruiter"))).otherwise(owner)
-    contact = strip_badge(F.col("hiring_manager"))
-    watched = watchlist_flag(contact, cfg.watchlist, cfg.watch_lead)
-    mapped = banded.select(
-        "export_date",
-        F.col("req_id").alias("client_req_number"),
-        F.concat(coded_title(F.col("title")), F.lit(" - "), F.col("req_id")).alias("job_name"),
-        owner.alias("owner"), contact.alias("contact"), F.col("grade").alias("pay_grade"),
-        F.col("job_class").alias("job_family"), F.col("organisation").alias("department_number"),
-        "class_code", _text(cfg.account_manager).alias("account_manager"),
-        _text(cfg.agreement).alias("agreement"), _text(cfg.company).alias("company"),
-        _text(cfg.regional_area).alias("regional_area"), _text(cfg.state).alias("state"),
-        "flsa", watched.alias("hiring_manager"), _text(cfg.record_type).alias("record_type"),
-        "salary_high", _text(cfg.coach).alias("coach"), "band_order",
-        F.concat_ws("|", F.col("export_date").cast("string"), F.col("req_id")).alias("_day_key"))
-    kept = drop_exempt_duplicates(mapped, "_day_key")
-    batch = kept.select("export_date", *BATCH_C_COLUMNS).distinct()
-    return {"ids": fates, "new": new, "batch": batch, "bands": bands}
-
-
-def feed_c_batch_parts(spark: SparkSession, root: str, run_date=None,
-                       cfg: FeedCConfig = FeedCConfig()) -> dict[str, DataFrame]:
-    """The day's feed C batch and the duplicate-key check, as lazy plans."""
-    if run_date is None:
-        run_date = latest_export_date(spark, root, "feed_c")
-    runs = feed_c_runs(spark, root, _day_lines(feed_c(spark, root), run_date), cfg)
-    batch = runs["batch"].drop("export_date")
-    duplicates = (batch.groupBy("client_req_number").agg(F.count("*").alias("n_variants"))
-                  .where(F.col("n_variants") > 1))
-    return {"batch": batch, "duplicates": duplicates}
-
-
-def openings_feed_c(spark: SparkSession, root: str, run_date=None,
-                    cfg: FeedCConfig = FeedCConfig()) -> DataFrame:
-    """The 18-column feed C review batch of one export day (default: the latest).
-
-    Open requisitions the registry lacks and no other open id of the day
-    contains, banded hourly and annualised, with names stripped of badges, the
-    coded title as job name and one overtime status per requisition.
-    """
-    return feed_c_batch_parts(spark, root, run_date, cfg)["batch"]
-
-
-def feed_c_run_digest(spark: SparkSession, root: str, max_rows: int = 500,
-                      cfg: FeedCConfig = FeedCConfig()) -> DataFrame:
-    """One outcome row per feed C export day, as the daily run would have reported it.
-
-    Lines, open ids, ids the registry knows, ids shadowed by another open id,
-    new ids, new ids without a usable hourly band (rejected), batch ids and rows,
-    ids left with more than one batch row, and a status ('empty', 'over_cap', 'warning' when
-    duplicates remain, else 'ok'). Days without open ids still appear.
-    """
-    lines = feed_c(spark, root)
-    days = lines.groupBy("export_date").agg(F.count("*").alias("n_lines"))
-    runs = feed_c_runs(spark, root, lines, cfg)
-    fates = runs["ids"].groupBy("export_date").agg(
-        F.count("*").alias("n_open_ids"), F.count_if("is_known").alias("n_known"),
-        F.count_if(~F.col("is_known") & F.col("is_shadowed")).alias("n_shadowed"))
-    new = runs["new"].select("export_date", "req_id").distinct()
-    unbanded_ids = runs["bands"].where(~F.col("has_band")).select("req_id").distinct()
-    new_counts = (new.join(unbanded_ids.withColumn("_ub", F.lit(True)), "req_id", "left")
-                  .groupBy("export_date").agg(F.count("*").alias("n_new"),
-                                              F.count_if(F.col("_ub")).alias("n_unbanded")))
-    per_id = runs["batch"].groupBy("export_date", "client_req_number").agg(
-        F.count("*").alias("_n"))
-    sizes = per_id.groupBy("export_date").agg(
-        F.count("*").alias("n_batch_ids"), F.sum("_n").alias("n_batch_rows"),
-        F.count_if(F.col("_n") > 1).alias("n_duplicate_keys"))
-    out = (days.join(fates, "export_date", "left").join(new_counts, "export_date", "left")
-           .join(sizes, "export_date", "left"))
-    counts = ["n_open_ids", "n_known", "n_shadowed", "n_new", "n_unbanded", "n_batch_ids",
-              "n_batch_rows", "n_duplicate_keys"]
-    out = out.select("export_date", "n_lines",
-                     *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-    status = (F.when(F.col("n_batch_rows") == 0, F.lit("empty"))
-              .when(F.col("n_batch_rows") > max_rows, F.lit("over_cap"))
-              .when(F.col("n_duplicate_keys") > 0, F.lit("warning"))
-              .otherwise(F.lit("ok")))
-    return out.withColumn("status", status)
-
-
 # ---------------------------------------------------------------- all feeds
 
 def combined_openings(spark: SparkSession, root: str, run_date=None) -> DataFrame:

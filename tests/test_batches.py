@@ -6,12 +6,12 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from reqsync.plans import batches
+from reqsync.plans import batches, openings_c
 
 
 def _sql(root: str, q: str):
     con = duckdb.connect()
-    for t in ("feed_b", "feed_c", "known_jobs"):
+    for t in ("feed_b", "feed_c", "known_jobs", "team_roster"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con.execute(q).fetchall()
 
@@ -46,12 +46,14 @@ def test_feed_b_job_name_ends_with_key(spark):
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_feed_c_batch_is_open_unseen_unshadowed(spark, tables):
     root = f"{data_root()}/{tables}"
-    got = batches.openings_feed_c(spark, root)
-    assert got.columns == list(batches.BATCH_C_COLUMNS) and len(got.columns) == 18
+    got = openings_c.openings_feed_c(spark, root)
+    assert got.columns == list(openings_c.BATCH_C_COLUMNS) and len(got.columns) == 18
     ids = {r.client_req_number for r in got.select("client_req_number").collect()}
     open_ids = {r[0] for r in _sql(root, """
         SELECT DISTINCT trim(req_id) FROM feed_c
-        WHERE export_date = (SELECT max(export_date) FROM feed_c)
+        WHERE (export_date, source_file) = (SELECT (export_date, source_file) FROM feed_c
+            ORDER BY export_date DESC, loaded_at DESC, source_file DESC LIMIT 1)
+          AND recruiter IN (SELECT export_name FROM team_roster WHERE feed = 'C')
           AND contains(title, 'Open') AND length(trim(req_id)) > 0""")}
     assert ids and ids <= open_ids
     for i in ids:
@@ -64,13 +66,24 @@ def test_feed_c_batch_is_open_unseen_unshadowed(spark, tables):
         assert len(flsas) == 1 or "EXEMPT" not in flsas
 
 
+def test_feed_c_review_batch_is_what_the_daily_run_publishes(spark):
+    root = f"{data_root()}/odd"
+    layout = openings_c.BATCH_C_COLUMNS
+    shared = {new: old for new, old in layout.items() if new != "hiring_manager"}
+    day = openings_c.latest_export_date(spark, root, "feed_c")
+    published = openings_c.feed_c_batch_exact(spark, root).where(f"run_date = '{day}'")
+    want = sorted(map(repr, published.select(*shared.values()).toDF(*shared).collect()))
+    got = openings_c.openings_feed_c(spark, root).select(*shared)
+    assert want and sorted(map(repr, got.collect())) == want
+
+
 def test_combined_batch_tags_every_feed(spark):
     root = f"{data_root()}/sf0.01"
     got = batches.combined_openings(spark, root)
     n = {r.feed: r["count"] for r in got.groupBy("feed").count().collect()}
     assert n.get("A", 0) == batches.openings_feed_a(spark, root).count()
     assert n.get("B", 0) == batches.openings_feed_b(spark, root).count()
-    assert n.get("C", 0) == batches.openings_feed_c(spark, root).count()
+    assert n.get("C", 0) == openings_c.openings_feed_c(spark, root).count()
 
 
 def test_retired_feed_b_batch_layout(spark):
@@ -103,17 +116,17 @@ def test_feed_b_rejects_and_batch_cover_the_day(spark, tables):
 def test_feed_c_digest_adds_up(spark, tables):
     from pyspark.sql import functions as F
     root = f"{data_root()}/{tables}"
-    digest = batches.feed_c_run_digest(spark, root)
+    digest = openings_c.feed_c_run_digest(spark, root)
     rows = digest.collect()
     days = {r[0] for r in _sql(root, "SELECT DISTINCT export_date FROM feed_c")}
     assert {r.export_date for r in rows} == days
     for r in rows:
         assert r.n_open_ids == r.n_known + r.n_shadowed + r.n_new
-        assert r.n_batch_ids + r.n_unbanded >= r.n_new >= r.n_batch_ids
+        assert r.n_batch_ids + r.n_unbanded + r.n_untitled >= r.n_new >= r.n_batch_ids
         assert r.n_batch_rows >= r.n_batch_ids
     day = batches.latest_export_date(spark, root, "feed_c")
     last = digest.where(F.col("export_date") == F.lit(day)).first()
-    batch = batches.openings_feed_c(spark, root)
+    batch = openings_c.openings_feed_c(spark, root)
     assert last.n_batch_rows == batch.count()
     assert last.n_batch_ids == batch.select("client_req_number").distinct().count()
     assert batch.where(F.col("salary_high").isNull()).count() == 0
