@@ -1,8 +1,8 @@
 """Chat records of different layouts as canonical turns, and turns as training text.
 
-Each record is a variant. The nested field paths of a record are hashed, and
-the hash selects the declarative mapping of its layout, which names where roles
-and texts lie. The template puts control strings around every turn. The same
+Each record is a variant. Those of its nested field paths that layouts use are
+hashed, and the hash selects the declarative mapping of its layout, which names
+where roles and texts lie. Other fields, such as ids and sources, do not matter. The template puts control strings around every turn. The same
 strings inside a text are escaped, so a text can neither end its turn nor begin
 another, and reading the output back gives every text unchanged. Everything
 here is built from Spark's own functions.
@@ -10,11 +10,14 @@ here is built from Spark's own functions.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reqsync.llm.labels import free_name
+
 TURNS = "array<struct<role:string,text:string>>"
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
 LEARNED_ROLE = "assistant"
@@ -67,25 +70,56 @@ LAYOUTS = (
 )
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of a record's nested field paths, whatever the types of the values."""
-    paths = F.regexp_replace(F.schema_of_variant(record), r"(: )[A-Z][A-Z0-9_]*(?:\([0-9, ]*\))?(?=[,>])", "$1")
-    return F.xxhash64(paths)
+def field_paths(example, at: str = "$") -> list[str]:
+    """Paths of all fields in a parsed record; a list is known by its first item."""
+    if isinstance(example, list):
+        return field_paths(example[0], f"{at}[0]") if example else []
+    if not isinstance(example, dict):
+        return [at]
+    return [path for name, value in example.items() for path in field_paths(value, f"{at}.{name}")]
+
+
+def used_paths(record: Column, layouts: tuple[Layout, ...]) -> Column:
+    """Paths that some layout uses and ``record`` has, if only with a null, in order."""
+    every = sorted({path for layout in layouts for path in field_paths(json.loads(layout.example))})
+    return F.array_compact(F.array(*(
+        F.when(F.try_variant_get(record, path, "variant").isNotNull(), path) for path in every)))
+
+
+def fingerprint(paths: Column) -> Column:
+    """Hash that stands for a set of field paths."""
+    return F.xxhash64(F.array_join(paths, "\n"))
+
+
+def _layout_hash(layout: Layout) -> Column:
+    return fingerprint(F.array(*map(F.lit, sorted(field_paths(json.loads(layout.example))))))
 
 
 def canonical_turns(records: DataFrame, record: str, into: str = "turns",
                     layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """``records`` with an array of turns (``role``, ``text``) taken from the variant ``record``.
 
-    A record that is null or whose field paths match no layout has null turns.
+    A record that is null, or that has not all fields of one layout and none that
+    only others use, has null turns; ``unmatched_records`` tells why.
     """
+    found = free_name(records, "layout")
+    hashed = records.withColumn(found, fingerprint(used_paths(F.col(f"`{record}`"), layouts)))
     turns = F.lit(None).cast(TURNS)
-    found = fingerprint(F.col(f"`{record}`"))
     for layout in reversed(layouts):
         mapped = F.expr(layout.turns.replace("(r,", f"(`{record}`,")).cast(TURNS)
-        known = fingerprint(F.parse_json(F.lit(layout.example)))
-        turns = F.when(found == known, mapped).otherwise(turns)
-    return records.withColumn(into, turns)
+        turns = F.when(F.col(found) == _layout_hash(layout), mapped).otherwise(turns)
+    return hashed.withColumn(into, turns).drop(found)
+
+
+def unmatched_records(records: DataFrame, record: str, into: str = "reason",
+                      layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The records that get no turns, each with the reason in ``into``."""
+    paths = used_paths(F.col(f"`{record}`"), layouts)
+    matched = fingerprint(paths).isin(*map(_layout_hash, layouts))
+    reason = (F.when(F.col(f"`{record}`").isNull(), "no record")
+              .when(F.size(paths) == 0, "no field of any layout")
+              .otherwise(F.concat(F.lit("fields of no single layout: "), F.array_join(paths, ", "))))
+    return records.where(~matched).withColumn(into, reason)
 
 
 def escape(text: Column) -> Column:
