@@ -46,6 +46,8 @@ GAZETTEER = ("account", "api", "iban", "id", "key", "license", "login", "member"
              "password", "patient", "pin", "secret", "ssn", "tax", "token", "user")
 # Words that can stand between the announcing word and the value.
 LINKING = "(?:number|no|nr|num|code|is|was)"
+# Base spans that an identifier is compared with at once.
+BLOCK = 128
 
 VOTES = ("by_pattern", "by_gazetteer", "by_context")
 FEATURES = ("length_class", "digit_class", "case_class", "announced", "assigned")
@@ -78,22 +80,24 @@ def _valid(kind: str, span: Column) -> Column:
 def _spans(text: Column, found: Column, kind: str) -> Column:
     """Spans of the matches ``found``, with the text around each, in code points."""
     parts = F.split(text, PATTERNS[kind], -1)
-    step = F.arrays_zip(parts.alias("part"), found.alias("value"),
+    none = F.array().cast(SPAN)
+    # Where each part begins, summed up alone: plain numbers are cheap to carry along.
+    begins = F.aggregate(
+        F.arrays_zip(parts.alias("part"), found.alias("value")), F.array(F.lit(0).cast("long")),
+        lambda ends, x: F.concat(ends, F.array(F.coalesce(
+            F.element_at(ends, -1) + F.length(x["part"]) + F.coalesce(F.length(x["value"]), F.lit(0)),
+            F.lit(0).cast("long")))))
+    step = F.arrays_zip(parts.alias("part"), found.alias("value"), begins.alias("at"),
                         F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1))).alias("next"))
-    empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["part"])
-        stop = start + F.coalesce(F.length(x["value"]), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), x["value"].alias("value"),
-                        F.right(x["part"], F.lit(40)).alias("before"),
+    def span(x: Column) -> Column:
+        start = x["at"] + F.length(x["part"])
+        return F.struct(start.alias("start"), (start + F.length(x["value"])).alias("stop"),
+                        x["value"].alias("value"), F.right(x["part"], F.lit(40)).alias("before"),
                         F.left(x["next"], F.lit(1)).alias("after"))
-        kept = F.when(x["value"].isNotNull() & _valid(kind, span), F.array(span))
-        return F.struct(stop.alias("at"), F.concat(
-            state["spans"], F.coalesce(kept, F.array()).cast(SPAN)).alias("spans"))
 
-    return F.when(F.size(found) > 0, F.aggregate(step, empty, add, lambda s: s["spans"])
-                  ).otherwise(F.array().cast(SPAN))
+    spans = F.transform(F.filter(step, lambda x: x["value"].isNotNull()), span).cast(SPAN)
+    return F.when(F.size(found) > 0, F.filter(spans, lambda s: _valid(kind, s))).otherwise(none)
 
 
 def with_candidates(docs: DataFrame, column: str) -> DataFrame:
@@ -102,22 +106,31 @@ def with_candidates(docs: DataFrame, column: str) -> DataFrame:
     Base spans have passed their checks; an identifier that touches one is left out.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    found = F.struct(*(
-        F.when(F.contains(text, F.lit(NEEDED.get(kind, ""))),
-               F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-        .otherwise(F.array().cast("array<string>")).alias(kind)
-        for kind, pattern in PATTERNS.items()))
-    matched = docs.select(*own, found.alias(column))
-    spans = matched.select(*own, F.struct(*(
-        _spans(text, F.col(f"`{column}`")[kind], kind).alias(kind) for kind in PATTERNS)).alias(column))
-    every = F.col(f"`{column}`")
+    # Columns of their own, which Spark computes once a text; it would work out
+    # the fields of a struct anew for every span that is compared with them.
+    names = {kind: free_name(docs, f"{kind}_spans") for kind in (*PATTERNS, "base", "blocks")}
+    matched = docs.withColumns({
+        names[kind]: F.when(F.contains(text, F.lit(NEEDED.get(kind, ""))),
+                            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+        .otherwise(F.array().cast("array<string>")) for kind, pattern in PATTERNS.items()})
+    spans = matched.withColumns({names[k]: _spans(text, F.col(names[k]), k) for k in PATTERNS})
+    base, blocks = F.col(names["base"]), F.col(names["blocks"])
+    identifiers = F.col(names["identifier"])
+    spans = spans.withColumn(names["base"], F.array_sort(F.concat(*(F.col(names[k]) for k in BASE_KINDS))))
+    # Base spans in blocks by place, so that an identifier is compared with few of them.
+    block = F.transform(F.sequence(F.lit(1), F.size(base), F.lit(BLOCK)), lambda i: F.slice(base, i, BLOCK))
+    spans = spans.withColumn(names["blocks"], F.when(F.size(base) > 0, F.transform(block, lambda b: F.struct(
+        b[0]["start"].alias("start"), F.array_max(b["stop"]).alias("stop"), b.alias("spans")))))
 
     def apart(x: Column) -> Column:
-        return ~F.exists(F.concat(*(every[k] for k in BASE_KINDS)),
-                         lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]))
+        def touches(s: Column) -> Column:
+            return (s["start"] < x["stop"]) & (x["start"] < s["stop"])
+
+        return ~F.exists(blocks, lambda b: touches(b) & F.exists(b["spans"], touches))
 
-    return spans.withColumn(column, every.withField("identifier", F.filter(every["identifier"], apart)))
+    apart_only = F.when(blocks.isNotNull(), F.filter(identifiers, apart)).otherwise(identifiers)
+    return spans.select(*(F.col(f"`{c}`") for c in docs.columns), F.struct(
+        *(F.col(names[k]).alias(k) for k in BASE_KINDS), apart_only.alias("identifier")).alias(column))
 
 
 def _short(span: Column) -> Column:
@@ -274,7 +287,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     spans, nulls included, stay as they are.
     """
     name = free_name(docs, "found")
-    found = with_candidates(docs, name)
+    found = saved(with_candidates(docs, name), "personal-data")
     model = fit_span_model(found.select(f"`{name}`"), name)
     spans = F.array_sort(F.transform(accepted_spans(model, name), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"))))
