@@ -131,6 +131,25 @@ def test_workbook_rows_leave_in_batches(monkeypatch, spark, scratch):
     assert [list(r)[2:] for r in got.collect()] == rows
 
 
+def test_workbooks_are_never_loaded_whole(spark, scratch):
+    """Spark refuses to load a file beyond this limit; its bytes arrive in order from several splits."""
+    rows = [[str(i * 7919 % 10_007), f"x{i}"] for i in range(9_000)]
+    for name in ("a b.xlsx", "c.xlsx"):
+        with open(f"{scratch}/{name}", "wb") as out:
+            out.write(write_workbook([["a", "b"], *rows]))
+    limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "20000"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, value in limits.items():
+            spark.conf.set(name, value)
+        got = [tuple(r) for r in workbooks.read_workbooks(spark, scratch, ["a", "b"]).collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for name in ("a b.xlsx", "c.xlsx"):
+        assert [[*r[2:]] for r in got if r[0].endswith(f"/{name}")] == rows
+
+
 def test_a_corrected_line_leaves_the_quarantine(spark, scratch):
     from reqsync.plans.exports import stage_exports
 
