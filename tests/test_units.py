@@ -13,7 +13,7 @@ from reqsync.functions.text import (base_title, coded_title, first_two_tokens, l
                                     shorten_title, strip_badge)
 from reqsync.operators import enrich, resolve, rules
 from reqsync.operators.quality import batch_gate, drop_exempt_duplicates, out_of_range
-from reqsync.operators.reconcile import new_records, shadowed_keys
+from reqsync.operators.reconcile import new_records, parts_like_ids, shadowed_keys
 from reqsync.plans.batches import _hours_employment_type
 from reqsync.plans.feed_b import employment_type, grade_key
 from reqsync.plans.feed_c import OPEN_MARKER
@@ -46,6 +46,12 @@ def test_prefix_and_shadowed_ids(spark):
     assert [r.req_id for r in shadowed_keys(ids, "req_id").collect()] == ["R12"]
 
 
+def test_only_parts_that_look_like_ids_are_compared(spark):
+    ids = spark.createDataFrame([(1, i) for i in ("JR_1234", "R12", "R1245", "5")], "day int, req_id string")
+    parts = parts_like_ids(ids, "req_id", ["day"]).distinct().collect()
+    assert sorted((r["_container"], r.req_id) for r in parts) == [("R1245", "5"), ("R1245", "R12")]
+
+
 def test_salary_midpoints(spark):
     got = _one(spark, ["$80,000 - $120,001", "80000-120000", "80,000.00 - 120,000.00", "$80,000",
                        "45.50 - 60.25", "1,200,000 - 1,500,000", "TBD"], range_midpoint)
